@@ -3,6 +3,7 @@
 from contrail.functions.parsing import (
     canonical_code,
     decode_payload,
+    epoch_micros,
     folder_year,
     is_csv_input,
     parse_flight_date,
@@ -15,6 +16,7 @@ from contrail.functions.parsing import (
 __all__ = [
     "canonical_code",
     "decode_payload",
+    "epoch_micros",
     "folder_year",
     "is_csv_input",
     "parse_flight_date",

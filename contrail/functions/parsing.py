@@ -111,3 +111,11 @@ def utc_day(ts, dtype: DataType) -> Column:
     if isinstance(dtype, TimestampNTZType):
         return F.to_date(t)
     return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))
+
+
+def epoch_micros(ts, dtype: DataType) -> Column:
+    """Microseconds since 1970-01-01 00:00 UTC of a broker timestamp, independent of the session zone."""
+    t = _col(ts)
+    if isinstance(dtype, TimestampNTZType):
+        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), t)
+    return F.unix_micros(t)
