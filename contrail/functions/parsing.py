@@ -91,7 +91,7 @@ def is_csv_input(path) -> Column:
     Names starting with ``.`` or ``_`` are skipped, as Spark's file sources do.
     """
     p = _col(path)
-    name = F.regexp_extract(p, r"([^/]*)$", 1)
+    name = F.substring_index(p, "/", -1)
     return p.endswith(".csv") & ~name.startswith(".") & ~name.startswith("_")
 
 
