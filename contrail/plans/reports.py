@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import graph, quality, rankings, sketches, stats, trends
+from contrail.operators import graph, models, quality, rankings, sketches, stats, trends
 from contrail.plans.inputs import archive_lines, history, read_input
 from contrail.sources import archive
 
@@ -197,3 +197,18 @@ def archive_input_manifest(spark: SparkSession, tables: str) -> DataFrame:
 
 def archive_header_check(spark: SparkSession, tables: str) -> DataFrame:
     return archive.header_check(read_input(spark, tables, "archive_files"))
+
+
+def cancellation_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Held-out 2025 flights scored by a cancellation model trained on earlier years."""
+    return models.cancellation_model(history(spark, tables))
+
+
+def delay_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Next-month mean departure delay forecast per carrier."""
+    return models.delay_forecast(history(spark, tables))
+
+
+def route_clustering(spark: SparkSession, tables: str) -> DataFrame:
+    """Busy routes grouped into clusters of similar delay and cancellation profile."""
+    return models.route_clusters(history(spark, tables))
