@@ -143,7 +143,10 @@ def read_csv_tree(spark: SparkSession, root: str | list[str], max_columns: int =
         .csv(root)
         .select(F.col("_metadata.file_path").alias("file_path"), F.array(*schema.fieldNames()).alias("fields"))
     )
-    is_header = F.array_contains("fields", "FL_DATE") & F.array_contains("fields", "OP_UNIQUE_CARRIER")
+    # array_contains is NULL (not false) for arrays holding NULLs, hence the coalesce.
+    is_header = F.coalesce(
+        F.array_contains("fields", "FL_DATE") & F.array_contains("fields", "OP_UNIQUE_CARRIER"), F.lit(False)
+    )
     headers = lines.where(is_header).select("file_path", F.col("fields").alias("names"))
     data = lines.where(~is_header).select("file_path", F.col("fields").alias("values"))
     joined = data.join(headers, "file_path")
