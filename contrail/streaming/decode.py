@@ -81,9 +81,11 @@ def drop_redeliveries(messages: DataFrame, within_seconds: int = 3600) -> DataFr
     w = Window.partitionBy("value", "bucket").orderBy("t", "partition", "offset")
     with_prev = base.withColumn("prev_t", F.lag("t").over(w))
     last_in_bucket = base.groupBy("value", "bucket").agg(F.max("t").alias("bucket_last_t")).select(
-        "value", (F.col("bucket") + F.lit(1)).alias("bucket"), "bucket_last_t"
+        F.col("value").alias("prev_value"), (F.col("bucket") + F.lit(1)).alias("next_bucket"), "bucket_last_t"
     )
-    joined = with_prev.join(last_in_bucket, ["value", "bucket"], "left")
+    # A missing payload counts as one payload value, like any other bytes.
+    on = F.col("value").eqNullSafe(F.col("prev_value")) & (F.col("bucket") == F.col("next_bucket"))
+    joined = with_prev.join(last_in_bucket, on, "left")
     prev = F.coalesce(F.col("prev_t"), F.col("bucket_last_t"))
     kept = joined.where(prev.isNull() | (F.col("t") - prev > F.lit(float(within_seconds))))
     return decode_messages(kept, keep=("partition", "offset"))
@@ -92,14 +94,16 @@ def drop_redeliveries(messages: DataFrame, within_seconds: int = 3600) -> DataFr
 def hourly_window_delay(messages: DataFrame, lateness: str = "3 hours") -> DataFrame:
     """Per UTC hour of broker time and carrier: messages and mean departure delay.
 
-    On a stream the watermark lets a window close ``lateness`` after the
-    newest broker time seen, and append mode emits it once; on a batch the
-    watermark has no effect.
+    Broker time is taken as a UTC instant whichever timestamp type the
+    source uses.  On a stream the watermark lets a window close
+    ``lateness`` after the newest broker time seen, and append mode emits
+    it once; on a batch the watermark has no effect.
     """
-    decoded = decode_messages(messages, keep=("timestamp",))
+    instant = F.timestamp_micros(epoch_micros(F.col("timestamp"), messages.schema["timestamp"].dataType))
+    decoded = decode_messages(messages.withColumn("event_time", instant), keep=("event_time",))
     return (
-        decoded.withWatermark("timestamp", lateness)
-        .groupBy(F.window("timestamp", "1 hour").alias("w"), "OP_UNIQUE_CARRIER")
+        decoded.withWatermark("event_time", lateness)
+        .groupBy(F.window("event_time", "1 hour").alias("w"), "OP_UNIQUE_CARRIER")
         .agg(F.count(F.lit(1)).alias("n_messages"), F.avg("DEP_DELAY").alias("avg_dep_delay"))
         .select(F.col("w.start").alias("window_start"), "OP_UNIQUE_CARRIER", "n_messages", "avg_dep_delay")
     )
