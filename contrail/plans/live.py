@@ -102,9 +102,9 @@ def live_delay_alert(spark: SparkSession, tables: str) -> DataFrame:
     return live.delay_alerts(live.hourly_window_delay(messages(spark, tables)), hist)
 
 
-# DuckDB statement decoding the messages the way the live ingest does.
-LIVE_ROWS_SQL = r"""
-SELECT
+# DuckDB statement decoding the messages the way the live ingest does, with their positions.
+LIVE_MESSAGES_SQL = r"""
+SELECT partition, "offset", timestamp, raw_text,
   CASE WHEN json_type(j, '$.FL_DATE') = 'VARCHAR'
         AND regexp_matches(j ->> '$.FL_DATE', '^\d{4}-\d{1,2}-\d{1,2}([T ].*)?$')
        THEN try_cast(regexp_extract(j ->> '$.FL_DATE', '^(\d{4}-\d{1,2}-\d{1,2})', 1) AS DATE) END AS FL_DATE,
@@ -115,11 +115,14 @@ SELECT
   CASE WHEN json_type(j, '$.ARR_DELAY') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(j ->> '$.ARR_DELAY' AS DOUBLE) END AS ARR_DELAY,
   CASE WHEN json_type(j, '$.CANCELLED') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(j ->> '$.CANCELLED' AS DOUBLE) END AS CANCELLED
 FROM (
-  SELECT CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+  SELECT partition, "offset", timestamp, decode(value) AS raw_text,
+         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
               THEN decode(value)::JSON END AS j
   FROM feed_messages)
 """
 
+LIVE_ROWS_SQL = f"SELECT FL_DATE, OP_UNIQUE_CARRIER, ORIGIN, DEST, DEP_DELAY, ARR_DELAY, CANCELLED FROM ({LIVE_MESSAGES_SQL})"
+
 
 def _live_sql(body: str) -> str:
     return f"WITH l AS ({LIVE_ROWS_SQL})\n{body}"
@@ -158,3 +161,21 @@ SELECT decode(value) AS payload, count(*) AS copies, min(timestamp) AS first_tim
        max(timestamp) AS last_timestamp
 FROM feed_messages GROUP BY value HAVING count(*) > 1
 """
+
+LIVE_MESSAGE_QUARANTINE_SQL = f"""
+SELECT partition, "offset", timestamp, raw_text FROM ({LIVE_MESSAGES_SQL})
+WHERE FL_DATE IS NULL AND OP_UNIQUE_CARRIER IS NULL AND ORIGIN IS NULL AND DEST IS NULL
+  AND DEP_DELAY IS NULL AND ARR_DELAY IS NULL AND CANCELLED IS NULL
+"""
+
+LIVE_LATE_MESSAGES_SQL = f"""
+SELECT partition, "offset", FL_DATE, CAST(timestamp AS DATE) AS broker_day,
+       CAST(CAST(timestamp AS DATE) - FL_DATE AS INTEGER) AS days_late
+FROM ({LIVE_MESSAGES_SQL}) WHERE FL_DATE < CAST(timestamp AS DATE)
+"""
+
+LIVE_HOURLY_WINDOW_DELAY_SQL = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, timestamp) AS window_start, OP_UNIQUE_CARRIER, count(*) AS n_messages,
+       avg(DEP_DELAY) AS avg_dep_delay
+FROM ({LIVE_MESSAGES_SQL}) GROUP BY 1, 2
+"""

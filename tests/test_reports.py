@@ -51,6 +51,9 @@ CASES = [
     (live.live_daily_summary, live.LIVE_DAILY_SUMMARY_SQL),
     (live.live_route_stats, live.LIVE_ROUTE_STATS_SQL),
     (live.live_duplicate_messages, live.LIVE_DUPLICATE_MESSAGES_SQL),
+    (live.live_message_quarantine, live.LIVE_MESSAGE_QUARANTINE_SQL),
+    (live.live_late_messages, live.LIVE_LATE_MESSAGES_SQL),
+    (live.live_hourly_window_delay, live.LIVE_HOURLY_WINDOW_DELAY_SQL),
 ]
 
 
