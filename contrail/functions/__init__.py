@@ -9,6 +9,8 @@ from contrail.functions.parsing import (
     parse_flight_date,
     parse_iso_date,
     parse_measure,
+    parse_payload,
+    payload_fields,
     present,
     utc_day,
 )
@@ -22,6 +24,8 @@ __all__ = [
     "parse_flight_date",
     "parse_iso_date",
     "parse_measure",
+    "parse_payload",
+    "payload_fields",
     "present",
     "utc_day",
 ]

@@ -65,24 +65,36 @@ def present(text) -> Column:
     return t.isNotNull() & (F.trim(t) != F.lit(""))
 
 
-def decode_payload(value) -> Column:
-    """Message bytes (or text) to the seven typed flight fields, as one struct.
+def parse_payload(value) -> Column:
+    """Message bytes (or text) parsed against the fixed message schema, as one struct.
 
     Field names match exactly; a missing field, a JSON null or a quoted
-    number nulls only that field; a value that is not a JSON object gives a
-    struct of seven NULLs.
+    number is NULL; a value that is not a JSON object gives all NULLs.
     """
-    v = _col(value)
-    parsed = F.from_json(v.cast("string"), MESSAGE_SCHEMA)
-    return F.struct(
-        parse_iso_date(parsed["FL_DATE"]).alias("FL_DATE"),
-        parsed["OP_UNIQUE_CARRIER"].alias("OP_UNIQUE_CARRIER"),
-        parsed["ORIGIN"].alias("ORIGIN"),
-        parsed["DEST"].alias("DEST"),
-        parsed["DEP_DELAY"].alias("DEP_DELAY"),
-        parsed["ARR_DELAY"].alias("ARR_DELAY"),
-        parsed["CANCELLED"].alias("CANCELLED"),
-    )
+    return F.from_json(_col(value).cast("string"), MESSAGE_SCHEMA)
+
+
+def payload_fields(parsed) -> list[Column]:
+    """The seven typed flight fields of a parsed payload (see :func:`parse_payload`)."""
+    p = _col(parsed)
+    return [
+        parse_iso_date(p["FL_DATE"]).alias("FL_DATE"),
+        p["OP_UNIQUE_CARRIER"].alias("OP_UNIQUE_CARRIER"),
+        p["ORIGIN"].alias("ORIGIN"),
+        p["DEST"].alias("DEST"),
+        p["DEP_DELAY"].alias("DEP_DELAY"),
+        p["ARR_DELAY"].alias("ARR_DELAY"),
+        p["CANCELLED"].alias("CANCELLED"),
+    ]
+
+
+def decode_payload(value) -> Column:
+    """Message bytes to the seven typed flight fields, as one struct (for single-column use).
+
+    Operators over whole tables parse once into a column and then take the
+    fields from it (``decode_messages``), so the JSON is parsed once per row.
+    """
+    return F.struct(*payload_fields(parse_payload(value)))
 
 
 def is_csv_input(path) -> Column:

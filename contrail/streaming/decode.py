@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from contrail.functions.parsing import decode_payload, epoch_micros, utc_day
+from contrail.functions.parsing import epoch_micros, parse_payload, payload_fields, utc_day
 from contrail.schema import FLIGHT_COLUMNS
 
 
@@ -16,7 +16,8 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     ``keep`` names broker columns (``partition``, ``offset``, ``timestamp``)
     to carry along in front of the flight columns.
     """
-    return messages.select(*keep, decode_payload(F.col("value")).alias("f")).select(*keep, "f.*")
+    parsed = messages.select(*keep, parse_payload(F.col("value")).alias("_payload"))
+    return parsed.select(*keep, *payload_fields(F.col("_payload")))
 
 
 def all_null(columns: list[str]) -> F.Column:
@@ -28,22 +29,16 @@ def all_null(columns: list[str]) -> F.Column:
 
 def unusable_messages(messages: DataFrame) -> DataFrame:
     """Messages whose decoded row has all seven fields NULL, with position and raw text."""
-    decoded = messages.select(
-        "partition", "offset", "timestamp", F.col("value").cast("string").alias("raw_text"),
-        decode_payload(F.col("value")).alias("f"),
-    ).select("partition", "offset", "timestamp", "raw_text", "f.*")
+    with_text = messages.withColumn("raw_text", F.col("value").cast("string"))
+    decoded = decode_messages(with_text, keep=("partition", "offset", "timestamp", "raw_text"))
     return decoded.where(all_null(FLIGHT_COLUMNS)).select("partition", "offset", "timestamp", "raw_text")
 
 
 def late_messages(messages: DataFrame) -> DataFrame:
     """Messages whose flight day is before the UTC day the broker received them."""
     ts_type = messages.schema["timestamp"].dataType
-    decoded = messages.select(
-        "partition",
-        "offset",
-        decode_payload(F.col("value"))["FL_DATE"].alias("FL_DATE"),
-        utc_day(F.col("timestamp"), ts_type).alias("broker_day"),
-    )
+    dated = messages.withColumn("broker_day", utc_day(F.col("timestamp"), ts_type))
+    decoded = decode_messages(dated, keep=("partition", "offset", "broker_day"))
     return decoded.where(F.col("FL_DATE") < F.col("broker_day")).select(
         "partition", "offset", "FL_DATE", "broker_day", F.datediff("broker_day", "FL_DATE").cast("int").alias("days_late")
     )
