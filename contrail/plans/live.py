@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import rankings, stats
+from contrail.operators.stats import AIRLINE_STATS_SQL
 from contrail.plans.inputs import history, merged_archive, messages
 from contrail.session import scratch_path, unique_name
 from contrail.sinks.tables import read_snapshot
@@ -104,7 +105,7 @@ def live_delay_alert(spark: SparkSession, tables: str) -> DataFrame:
 
 # DuckDB statement decoding the messages the way the live ingest does, with their positions.
 LIVE_MESSAGES_SQL = r"""
-SELECT partition, "offset", timestamp, raw_text,
+SELECT partition, "offset", timestamp, raw_text, prev_ts,
   CASE WHEN json_type(j, '$.FL_DATE') = 'VARCHAR'
         AND regexp_matches(j ->> '$.FL_DATE', '^\d{4}-\d{1,2}-\d{1,2}([T ].*)?$')
        THEN try_cast(regexp_extract(j ->> '$.FL_DATE', '^(\d{4}-\d{1,2}-\d{1,2})', 1) AS DATE) END AS FL_DATE,
@@ -116,6 +117,7 @@ SELECT partition, "offset", timestamp, raw_text,
   CASE WHEN json_type(j, '$.CANCELLED') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(j ->> '$.CANCELLED' AS DOUBLE) END AS CANCELLED
 FROM (
   SELECT partition, "offset", timestamp, decode(value) AS raw_text,
+         lag(timestamp) OVER (PARTITION BY value ORDER BY timestamp, partition, "offset") AS prev_ts,
          CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
               THEN decode(value)::JSON END AS j
   FROM feed_messages)
@@ -179,3 +181,26 @@ SELECT time_bucket(INTERVAL 1 HOUR, timestamp) AS window_start, OP_UNIQUE_CARRIE
        avg(DEP_DELAY) AS avg_dep_delay
 FROM ({LIVE_MESSAGES_SQL}) GROUP BY 1, 2
 """
+
+LIVE_STREAM_DEDUP_SQL = f"""
+SELECT partition, "offset", FL_DATE, OP_UNIQUE_CARRIER, ORIGIN, DEST, DEP_DELAY, ARR_DELAY, CANCELLED
+FROM ({LIVE_MESSAGES_SQL})
+WHERE prev_ts IS NULL OR epoch_us(timestamp) - epoch_us(prev_ts) > 3600000000
+"""
+
+LIVE_VS_HISTORY_CARRIER_SQL = f"""
+WITH hs AS ({AIRLINE_STATS_SQL}),
+lv AS (SELECT OP_UNIQUE_CARRIER, count(*) AS n, avg(DEP_DELAY) AS a FROM ({LIVE_ROWS_SQL}) GROUP BY 1)
+SELECT CASE WHEN hs.total_flights IS NOT NULL THEN hs.OP_UNIQUE_CARRIER ELSE lv.OP_UNIQUE_CARRIER END AS OP_UNIQUE_CARRIER,
+       hs.total_flights AS hist_flights, hs.avg_dep_delay AS hist_avg_dep_delay,
+       lv.n AS live_flights, lv.a AS live_avg_dep_delay, lv.a - hs.avg_dep_delay AS delta
+FROM hs FULL OUTER JOIN lv ON hs.OP_UNIQUE_CARRIER IS NOT DISTINCT FROM lv.OP_UNIQUE_CARRIER
+"""
+
+LIVE_DELAY_ALERT_SQL = f"""
+WITH hs AS ({AIRLINE_STATS_SQL}), w AS ({LIVE_HOURLY_WINDOW_DELAY_SQL})
+SELECT w.window_start, w.OP_UNIQUE_CARRIER, w.n_messages, w.avg_dep_delay, hs.avg_dep_delay AS hist_avg_dep_delay,
+       w.avg_dep_delay - hs.avg_dep_delay AS excess
+FROM w JOIN hs ON w.OP_UNIQUE_CARRIER = hs.OP_UNIQUE_CARRIER
+WHERE w.n_messages >= 5 AND w.avg_dep_delay > hs.avg_dep_delay + 30
+"""

@@ -224,3 +224,28 @@ WHERE file_path LIKE '%.csv'
   AND regexp_extract(file_path, '([^/]*)$', 1) NOT LIKE '.%'
   AND NOT starts_with(regexp_extract(file_path, '([^/]*)$', 1), '_')
 """
+
+# DuckDB statement for the header check of the CSV inputs.
+HEADER_CHECK_SQL = (
+    r"""
+WITH f AS (
+  SELECT file_path, header_line, list_transform(string_split(header_line, ','), lambda x: trim(x)) AS names
+  FROM archive_files
+  WHERE file_path LIKE '%.csv'
+    AND regexp_extract(file_path, '([^/]*)$', 1) NOT LIKE '.%'
+    AND NOT starts_with(regexp_extract(file_path, '([^/]*)$', 1), '_')),
+m AS (
+  SELECT file_path, header_line,
+         CASE WHEN header_line IS NULL
+              THEN ['FL_DATE', 'OP_UNIQUE_CARRIER', 'ORIGIN', 'DEST', 'DEP_DELAY', 'ARR_DELAY', 'CANCELLED']
+              ELSE list_filter(['FL_DATE', 'OP_UNIQUE_CARRIER', 'ORIGIN', 'DEST', 'DEP_DELAY', 'ARR_DELAY', 'CANCELLED'],
+                               lambda r: NOT list_contains(names, r)) END AS missing
+  FROM f)
+SELECT file_path, header_line,
+       CASE WHEN len(missing) > 0 THEN 'missing' WHEN header_line = '"""
+    + STANDARD_HEADER
+    + """' THEN 'ok' ELSE 'reordered' END AS status,
+       missing AS missing_names
+FROM m
+"""
+)

@@ -54,6 +54,10 @@ CASES = [
     (live.live_message_quarantine, live.LIVE_MESSAGE_QUARANTINE_SQL),
     (live.live_late_messages, live.LIVE_LATE_MESSAGES_SQL),
     (live.live_hourly_window_delay, live.LIVE_HOURLY_WINDOW_DELAY_SQL),
+    (live.live_stream_dedup, live.LIVE_STREAM_DEDUP_SQL),
+    (live.live_vs_history_carrier, live.LIVE_VS_HISTORY_CARRIER_SQL),
+    (live.live_delay_alert, live.LIVE_DELAY_ALERT_SQL),
+    (reports.archive_header_check, archive.HEADER_CHECK_SQL),
 ]
 
 
