@@ -1,0 +1,68 @@
+"""Streaming de-duplication of redelivered messages, with state bounded by broker time.
+
+State is kept per payload (its identical bytes): the broker time of the
+last copy seen.  Within a micro-batch, copies are taken in (timestamp,
+partition, offset) order; a copy is dropped when the previous copy is at
+most ``within_seconds`` older.  A payload's state expires once the event
+time watermark has passed its last copy by ``within_seconds``, so memory
+holds only payloads seen in the last hour or so.  Copies that arrive out of
+broker-time order are compared with the latest copy seen, which differs
+from the batch rule only for copies delayed across micro-batches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from contrail.functions.parsing import epoch_micros
+from contrail.streaming.decode import decode_messages
+
+KEPT_SCHEMA = "partition int, offset bigint, event_time timestamp, value binary"
+STATE_SCHEMA = "last_micros long"
+
+
+def _keep_first_copies(within_micros: int):
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = pd.concat(list(batches), ignore_index=True)
+        pdf = pdf.sort_values(["micros", "partition", "offset"], kind="mergesort")
+        last = state.get[0] if state.exists else None
+        keep = []
+        for t in pdf["micros"].tolist():
+            keep.append(last is None or t - last > within_micros)
+            last = t if last is None else max(last, t)
+        state.update((int(last),))
+        state.setTimeoutTimestamp(int(last // 1000) + within_micros // 1000)
+        yield pdf.loc[keep, ["partition", "offset", "event_time", "value"]]
+
+    return step
+
+
+def dedup_stream(messages: DataFrame, within_seconds: int = 3600, lateness: str = "3 hours") -> DataFrame:
+    """Kept messages of a stream, decoded, with their partition and offset."""
+    dtype = messages.schema["timestamp"].dataType
+    micros = epoch_micros(F.col("timestamp"), dtype)
+    keyed = messages.select(
+        "partition",
+        "offset",
+        "value",
+        micros.alias("micros"),
+        F.timestamp_micros(micros).alias("event_time"),
+        F.coalesce(F.col("value"), F.lit(b"")).alias("payload_key"),
+        F.col("value").isNull().alias("payload_missing"),
+    ).withWatermark("event_time", lateness)
+    kept = keyed.groupBy("payload_key", "payload_missing").applyInPandasWithState(
+        _keep_first_copies(within_seconds * 1_000_000),
+        KEPT_SCHEMA,
+        STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    return decode_messages(kept, keep=("partition", "offset"))

@@ -188,3 +188,22 @@ def run_until_done(query: StreamingQuery, timeout_s: float = 600.0) -> None:
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s}s")
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def start_dedup(
+    messages: DataFrame,
+    location: str,
+    checkpoint: str,
+    within_seconds: int = 3600,
+    trigger: str | None = DEFAULT_TRIGGER,
+) -> StreamingQuery:
+    """Append messages that are not redeliveries, decoded with their position, to Parquet at ``location``."""
+    from contrail.streaming.dedup import dedup_stream
+
+    writer = (
+        dedup_stream(messages, within_seconds)
+        .writeStream.format("parquet")
+        .option("path", location)
+        .option("checkpointLocation", checkpoint)
+    )
+    return _trigger(writer, trigger).start()

@@ -104,3 +104,9 @@ def test_live_vs_history_null_carriers_match(spark):
         [("AA", 3, 10.0, 2, 12.5, 2.5), (None, 1, 5.0, 4, 1.0, -4.0), ("DL", 2, None, None, None, None), ("UA", None, None, 1, 3.0, None)],
         key=key,
     )
+
+
+def test_streaming_dedup_equals_batch_rule(spark, small_tables):
+    root = tempfile.mkdtemp(prefix="contrail-live-")
+    jobs.run_until_done(jobs.start_dedup(_stream(spark, small_tables), f"{root}/kept", f"{root}/ck", trigger=None))
+    assert rows_of(spark.read.parquet(f"{root}/kept")) == rows_of(live.drop_redeliveries(messages(spark, small_tables)))
