@@ -29,6 +29,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 def new_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; those that held nothing else go."""
     left = line_dedup.without_repeats(docs)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return left.where(left["text"].isNull() | (F.btrim(left["text"], F.lit(" \t\r\n")) != ""))
 
 
