@@ -153,8 +153,9 @@ def similar(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
 def _links(members: DataFrame, sketched: DataFrame, threshold: float) -> DataFrame:
     """Links that join all similar documents which share a band.
 
-    ``members(band, id)`` may hold bands of any size.  In each round a band
-    compares three of its documents with all others, and these three are done.
+    ``members(band, id)`` may hold bands of any size.  A band first compares its
+    likely origin with all others, then three more documents in each round;
+    those compared are done.
     Documents already joined by links need no comparison, so a band of close
     copies ends after a round or two and never emits all its pairs.
     """
@@ -166,13 +167,14 @@ def _links(members: DataFrame, sketched: DataFrame, threshold: float) -> DataFra
     members = members.join(crowd, "id").select("band", "id", "crowd", F.col("id").alias("component"))
     rounds = []
     while True:
-        order = F.xxhash64("band", "id")
+        # the order is the same in all bands, so that bands with the same members pick the same ones
+        order = F.xxhash64("id")
         picks = members.groupBy("band").agg(
             F.max(F.struct("crowd", "id", "component")).alias("p"),
             F.min(F.struct(order.alias("crowd"), "id", "component")).alias("q"),
             F.max(F.struct(order.alias("crowd"), "id", "component")).alias("r"),
             F.min("component").alias("low"), F.max("component").alias("high"),
-        ).where("low <> high").select("band", F.array("p", "q", "r").alias("picks"))
+        ).where("low <> high").select("band", F.array(*(("p", "q", "r") if rounds else "p")).alias("picks"))
         open_ = stored(members.join(picks, "band"), "open")
         pairs = open_.select("id", "component", F.explode("picks").alias("pick")).where("component <> pick.component")
         pairs = pairs.select(F.least("id", "pick.id").alias("a"), F.greatest("id", "pick.id").alias("b")).distinct()
