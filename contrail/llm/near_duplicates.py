@@ -153,9 +153,12 @@ def similar(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
 def _links(members: DataFrame, sketched: DataFrame, threshold: float) -> DataFrame:
     """Links that join all similar documents which share a band.
 
+    Documents that share a long passage can crowd a band without being similar.
+    After the first round, those still apart are therefore grouped anew, by their rarest elements.
+
     ``members(band, id)`` may hold bands of any size.  A band first compares its
-    likely origin with all others, then three more documents in each round;
-    those compared are done.
+    likely origin with all others, then four times as many documents in each
+    round; those compared are done.
     Documents already joined by links need no comparison, so a band of close
     copies ends after a round or two and never emits all its pairs.
     """
@@ -164,25 +167,46 @@ def _links(members: DataFrame, sketched: DataFrame, threshold: float) -> DataFra
     # a document that shares many crowded bands is the likely origin of its copies
     crowd = members.groupBy("id").agg(F.sum("n").alias("crowd"))
     bags = stored(sketched.join(crowd, "id", "left_semi").select("id", "bag"), "bags")
-    members = members.join(crowd, "id").select("band", "id", "crowd", F.col("id").alias("component"))
+    members = members.join(crowd, "id").select("band", "id", "crowd", F.col("id").alias("component"), F.lit(True).alias("leads"))
     rounds = []
     while True:
-        # the order is the same in all bands, so that bands with the same members pick the same ones
-        order = F.xxhash64("id")
-        picks = members.groupBy("band").agg(
-            F.max(F.struct("crowd", "id", "component")).alias("p"),
-            F.min(F.struct(order.alias("crowd"), "id", "component")).alias("q"),
-            F.max(F.struct(order.alias("crowd"), "id", "component")).alias("r"),
-            F.min("component").alias("low"), F.max("component").alias("high"),
-        ).where("low <> high").select("band", F.array(*(("p", "q", "r") if rounds else "p")).alias("picks"))
+        # one pick for each class of ids; four times the classes in each round settle a band of n in log n rounds
+        classes = F.pmod(F.xxhash64("id"), F.lit(4 ** len(rounds)))
+        picks = members.where("leads").groupBy("band", classes.alias("class")).agg(F.max(F.struct("crowd", "id", "component")).alias("pick"))
+        apart = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        picks = picks.join(apart, "band", "left_semi").groupBy("band").agg(F.collect_list("pick").alias("picks"))
         open_ = stored(members.join(picks, "band"), "open")
         pairs = open_.select("id", "component", F.explode("picks").alias("pick")).where("component <> pick.component")
         pairs = pairs.select(F.least("id", "pick.id").alias("a"), F.greatest("id", "pick.id").alias("b")).distinct()
         rounds.append(stored(similar(pairs, bags, threshold), "links"))
         if open_.isEmpty():
             return reduce(DataFrame.unionByName, rounds)
+        if len(rounds) == 1:
+            members = _relabelled(_by_rare_elements(open_, bags, threshold), open_, rounds[-1])
+            continue
         done = F.exists("picks", lambda p: p["id"] == F.col("id"))
-        members = _relabelled(open_.where(~done).select("band", "id", "crowd", "component"), open_, rounds[-1])
+        members = _relabelled(open_.where(~done).drop("picks"), open_, rounds[-1])
+
+
+def _by_rare_elements(open_: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """The open documents in groups by shared elements, such that similar ones always meet.
+
+    With all elements in one order, two bags as similar as ``threshold`` share
+    one of their first ``n - threshold * n + 1``, and the smaller bag has it among
+    its first ``n - 2 * threshold / (1 + threshold) * n + 1``.  Only documents with
+    an element that early lead comparisons in its group.  The rarest elements
+    come first, so that a passage of many documents brings none together.
+    """
+    docs = open_.select("id", "crowd", "component").distinct()
+    elements = bags.join(docs, "id", "left_semi").select("id", F.explode("bag").alias("band"))
+    often = elements.groupBy("band").agg(F.count("*").alias("often"))
+    n = F.size("order")
+    first = F.slice("order", 1, (n - F.ceil(n * F.lit(threshold - 1e-9)) + 1).cast("int"))
+    early = n - F.ceil(n * F.lit(2 * threshold / (1 + threshold) - 1e-9)) + 1
+    ordered = elements.join(often, "band").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("often", "band"))).alias("order"))
+    placed = F.transform(first, lambda x, i: F.struct(x["often"].alias("often"), x["band"].cast("long").alias("band"), (i < early).alias("leads")))
+    shared = ordered.select("id", F.inline(placed)).where("often > 1")
+    return shared.join(docs, "id").select("band", "id", "crowd", "component", "leads")
 
 
 def _relabelled(members: DataFrame, known: DataFrame, links: DataFrame) -> DataFrame:
@@ -196,7 +220,7 @@ def _relabelled(members: DataFrame, known: DataFrame, links: DataFrame) -> DataF
     for _ in range(2):
         reached = both.join(now.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("new"))
         now = now.join(reached, "id", "left").select("id", F.least("component", "new").alias("component"))
-    return members.drop("component").join(now, "id").select("band", "id", "crowd", "component")
+    return members.drop("component").join(now, "id").select("band", "id", "crowd", "component", "leads")
 
 
 def near_duplicates(
