@@ -10,7 +10,7 @@ ANSI setting.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampNTZType
+from pyspark.sql.types import ArrayType, DataType, TimestampNTZType
 
 from contrail.schema import MESSAGE_SCHEMA
 
@@ -71,7 +71,11 @@ def parse_payload(value) -> Column:
     Field names match exactly; a missing field, a JSON null or a quoted
     number is NULL; a value that is not a JSON object gives all NULLs.
     """
-    return F.from_json(_col(value).cast("string"), MESSAGE_SCHEMA)
+    # within brackets, text after the object or a second object shows
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    text = F.concat(F.lit("["), _col(value).cast("string"), F.lit("]"))
+    found = F.from_json(text, ArrayType(MESSAGE_SCHEMA), strict)
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
 def payload_fields(parsed) -> list[Column]:

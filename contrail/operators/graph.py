@@ -11,21 +11,13 @@ iterations and the plan does not grow without bound.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.session import checkpoint_root
 
-# Per-airport tables (ranks, labels, frontiers) are broadcast to the edge
-# joins when the network has at most this many airports; beyond it the
-# joins shuffle both sides.
-BROADCAST_NODE_LIMIT = 1_000_000
-
-
-def _node_side(df: DataFrame, n_nodes: int) -> DataFrame:
-    """Broadcast a per-airport table when the airport count is known to be small."""
-    return F.broadcast(df) if n_nodes <= BROADCAST_NODE_LIMIT else df
-
 
 def _known_ends(flights: DataFrame) -> DataFrame:
     return flights.where(F.col("ORIGIN").isNotNull() & F.col("DEST").isNotNull())
@@ -54,7 +46,6 @@ def pagerank(
     flights: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-12,
-    max_iter: int = 400,
     check_every: int = 10,
 ) -> DataFrame:
     """Weighted PageRank of airports; dangling airports spread their rank evenly.
@@ -79,17 +70,16 @@ def pagerank(
     base = F.lit((1.0 - damping) / n)
     ranks = nodes.select("node", F.lit(1.0 / n).alias("x"))
     last = ranks
-    for i in range(1, max_iter + 1):
-        side = _node_side(ranks, n)
+    for i in count(1):
         contrib = (
-            trans.join(side, trans.src == side.node)
+            trans.join(ranks, trans.src == ranks.node)
             .groupBy("dst")
             .agg(F.sum(F.col("p") * F.col("x")).alias("c"))
         )
-        ranks = nodes.join(_node_side(contrib, n), nodes.node == contrib.dst, "left").select(
+        ranks = nodes.join(contrib, nodes.node == contrib.dst, "left").select(
             "node", (base + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("x")
         )
-        if i % check_every == 0 or i == max_iter:
+        if i % check_every == 0:
             ranks = ranks.checkpoint()
             delta = (
                 ranks.join(last.withColumnRenamed("x", "old"), "node")
@@ -111,7 +101,7 @@ def undirected_edges(flights: DataFrame) -> DataFrame:
     return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def connected_components(flights: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(flights: DataFrame) -> DataFrame:
     """Connected components of the undirected network, labelled by their smallest code.
 
     Minimum-label propagation: each round every airport takes the smallest
@@ -121,7 +111,7 @@ def connected_components(flights: DataFrame, max_iter: int = 1000) -> DataFrame:
     checkpoint_root(spark)
     edges = undirected_edges(flights).checkpoint()
     labels = airports(flights).select(F.col("airport").alias("node"), F.col("airport").alias("label")).checkpoint()
-    for _ in range(max_iter):
+    while True:
         best = edges.join(labels, edges.a == labels.node).groupBy("b").agg(F.min("label").alias("m"))
         new = (
             labels.join(best, labels.node == best.b, "left")
@@ -152,7 +142,7 @@ def busiest_origin(flights: DataFrame) -> str | None:
     return None if row is None else row[0]
 
 
-def hops_from(flights: DataFrame, source: str | None = None, max_hops: int = 10_000) -> DataFrame:
+def hops_from(flights: DataFrame, source: str | None = None) -> DataFrame:
     """Least number of flights from ``source`` to every reachable airport (breadth-first search).
 
     Each round joins the current frontier with the distinct directed edges
@@ -168,7 +158,7 @@ def hops_from(flights: DataFrame, source: str | None = None, max_hops: int = 10_
     edges = _known_ends(flights).select(F.col("ORIGIN").alias("src"), F.col("DEST").alias("dst")).distinct().checkpoint()
     visited = spark.createDataFrame([(source, 0)], schema)
     frontier = visited
-    for step in range(1, max_hops + 1):
+    for step in count(1):
         reached = (
             edges.join(frontier, edges.src == frontier.airport)
             .select(F.col("dst").alias("airport"))

@@ -107,8 +107,11 @@ def finite(c: str) -> Column:
 
 
 def delay_histogram(flights: DataFrame, width: int = 15) -> DataFrame:
-    """Departure delays per carrier counted in ``width``-minute buckets (floor division)."""
-    bucket = (F.floor(F.col("DEP_DELAY") / F.lit(width)) * F.lit(width)).cast("int").alias("bucket_start")
+    """Departure delays per carrier counted in ``width``-minute buckets (floor division).
+
+    Delays too large for an integer are counted in the NULL bucket.
+    """
+    bucket = F.try_multiply(F.floor(F.col("DEP_DELAY") / F.lit(width)), F.lit(width)).try_cast("int").alias("bucket_start")
     return (
         flights.where(finite("DEP_DELAY"))
         .groupBy("OP_UNIQUE_CARRIER", bucket)

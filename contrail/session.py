@@ -11,14 +11,17 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a test on one machine), a fresh local folder
-    is created and registered, so ``DataFrame.checkpoint`` works either way.
+    When a session on one machine has none, a fresh local folder is created and
+    registered.  On a cluster that would split the data over the machines'
+    own disks, so there the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     root = configured or tempfile.mkdtemp(prefix="contrail-checkpoints-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root

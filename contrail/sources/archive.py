@@ -15,9 +15,12 @@ read and keeps the parse inside whole-stage code generation.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from contrail.functions.parsing import (
     folder_year,
@@ -119,44 +122,64 @@ def require_headers(checked: DataFrame) -> None:
         raise ArchiveError(f"CSV header without flight columns: {detail}")
 
 
-def read_csv_tree(spark: SparkSession, root: str | list[str], max_columns: int = 64) -> DataFrame:
+def first_lines(spark: SparkSession, root: str | list[str]) -> DataFrame:
+    """``(file_path, header_line)``: the first line of every CSV file below ``root``."""
+    text = (
+        spark.read.schema(StructType([StructField("line", StringType())]))
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.csv")
+        .text(root)
+        .select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block"), "line")
+    )
+    # lines of a split keep their order, which the ids follow
+    return (
+        text.where("block = 0")
+        .withColumn("at", F.monotonically_increasing_id())
+        .groupBy("file_path")
+        .agg(F.min_by("line", "at").alias("header_line"))
+    )
+
+
+def column_names(header_line: str) -> list[str]:
+    """Trimmed column names of a header line; a repeated name is numbered, and the first one counts."""
+    names: list[str] = []
+    for i, name in enumerate(header_line.removeprefix("\ufeff").split(",")):
+        name = name.strip().strip('"').strip()
+        names.append(name if name and name not in names else f"{name}_{i}")
+    return names
+
+
+def read_csv_tree(spark: SparkSession, root: str | list[str]) -> DataFrame:
     """Read a folder tree of CSV files into archive lines, matching columns by header name.
 
     Spark's CSV reader takes column names from one header and matches every
     other file by position, which silently swaps values of a file whose header
-    is reordered.  Here each file is parsed without a header; its header line
-    (the line that names ``FL_DATE`` and ``OP_UNIQUE_CARRIER``) is joined back
-    by file path and every value is picked by its own file's column position.
-    The header side has one row per file, so the join is small; Spark's
-    adaptive execution broadcasts it when it is.
+    is reordered.  Here files are grouped by their first line, and each group is
+    read once with its own names, however many columns it has.  A header line
+    that is repeated further down in a file is not data.
 
     Returns ``file_path``, ``line_no`` (NULL: a split file has no line
     numbers) and one text column per header name used by the flight record.
     """
-    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(max_columns)])
-    lines = (
-        spark.read.schema(schema)
-        .option("header", False)
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
-        .csv(root)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.array(*schema.fieldNames()).alias("fields"))
-    )
-    # array_contains is NULL (not false) for arrays holding NULLs, hence the coalesce.
-    is_header = F.coalesce(
-        F.array_contains("fields", "FL_DATE") & F.array_contains("fields", "OP_UNIQUE_CARRIER"), F.lit(False)
-    )
-    headers = lines.where(is_header).select("file_path", F.col("fields").alias("names"))
-    data = lines.where(~is_header).select("file_path", F.col("fields").alias("values"))
-    joined = data.join(headers, "file_path")
-
-    def pick(name: str) -> Column:
-        pos = F.array_position("names", F.lit(name)).cast("int")
-        return F.when(pos > 0, F.element_at("values", F.greatest(pos, F.lit(1)))).alias(name)
-
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for row in first_lines(spark, root).toLocalIterator():
+        groups.setdefault(tuple(column_names(row.header_line)), []).append(unquote(row.file_path))
     wanted = ["YEAR", *FLIGHT_COLUMNS, "DISTANCE"]
-    return joined.select("file_path", F.lit(None).cast("bigint").alias("line_no"), *[pick(n) for n in wanted])
+    empty = StructType([StructField("file_path", StringType()), StructField("line_no", LongType()), *(StructField(n, StringType()) for n in wanted)])
+    parts = [spark.createDataFrame([], empty)]
+    for names, paths in groups.items():
+        schema = StructType([StructField(n, StringType()) for n in names])
+        lines = spark.read.schema(schema).option("header", True).option("enforceSchema", True).csv(paths)
+        if "FL_DATE" in names:
+            lines = lines.where(F.coalesce(F.trim(F.col("FL_DATE")) != "FL_DATE", F.lit(True)))
+        parts.append(
+            lines.select(
+                F.col("_metadata.file_path").alias("file_path"),
+                F.lit(None).cast("bigint").alias("line_no"),
+                *[F.col(f"`{n}`") if n in names else F.lit(None).cast("string").alias(n) for n in wanted],
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
 
 
 def list_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -171,23 +194,12 @@ def list_archive(spark: SparkSession, root: str) -> DataFrame:
         .option("recursiveFileLookup", True)
         .load(root)
         .select(
-            F.col("path").alias("file_path"),
+            F.col("_metadata.file_path").alias("file_path"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").alias("modified_at"),
         )
     )
-    schema = StructType([StructField("line", StringType())])
-    heads = (
-        spark.read.schema(schema)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
-        .text(root)
-        .select(F.col("_metadata.file_path").alias("file_path"), "line")
-        .where(F.col("line").contains("FL_DATE") & F.col("line").contains("OP_UNIQUE_CARRIER"))
-        .groupBy("file_path")
-        .agg(F.min("line").alias("header_line"))
-    )
-    return files.join(heads, "file_path", "left")
+    return files.join(first_lines(spark, root), "file_path", "left")
 
 
 # DuckDB statement for the history rows over the archive row table, used by tests as

@@ -180,14 +180,9 @@ def start_quarantine(messages: DataFrame, location: str, checkpoint: str, trigge
     return _trigger(writer, trigger).start()
 
 
-def run_until_done(query: StreamingQuery, timeout_s: float = 600.0) -> None:
-    """Wait for a bounded (available-now) query to finish, failing on error or timeout."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s}s")
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+def run_until_done(query: StreamingQuery) -> None:
+    """Wait for a bounded (available-now) query to finish, however long it takes; its errors are raised."""
+    query.awaitTermination()
 
 
 def start_dedup(
