@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,6 +42,22 @@ def ensure_live_table(spark: SparkSession, location: str) -> None:
     spark.createDataFrame([], LIVE_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(location)
 
 
+def _first_batch(spark: SparkSession, location: str, checkpoint: str) -> int:
+    """Number of the first batch that a checkpoint's stream writes to a live table.
+
+    A new stream begins after all batches of the table, so that it overwrites
+    none; the number is kept beside the checkpoint for restarts.
+    """
+    kept = f"{checkpoint.rstrip('/')}-first-batch"
+    try:
+        return spark.read.schema("first_batch long").parquet(kept).first()[0]
+    except AnalysisException:
+        last = read_batches(spark, location).agg(F.max("batch_id")).first()[0]
+    first = 0 if last is None else last + 1
+    spark.createDataFrame([(first,)], "first_batch long").coalesce(1).write.parquet(kept)
+    return first
+
+
 def start_ingest(
     messages: DataFrame,
     location: str,
@@ -54,10 +71,11 @@ def start_ingest(
     """
     spark = messages.sparkSession
     ensure_live_table(spark, location)
+    first = _first_batch(spark, location, checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            batch.withColumn("batch_id", F.lit(first + batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")

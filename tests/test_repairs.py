@@ -88,3 +88,15 @@ def test_a_repeated_append_replaces_its_own_rows(spark, small_tables, tmp_path):
     ensure_table(spark, "again_log2", history.LOAD_LOG_SCHEMA, f"{tmp_path}/again_log2")
     assert history.append_new_files(spark, lines, str(tmp_path), "it's 1", "again_rows", "again_log2") == n
     assert spark.table("again_rows").count() == n
+
+
+def test_a_new_checkpoint_keeps_earlier_live_rows(spark, small_tables, tmp_path):
+    from contrail.sources.messages import read_message_files
+    from contrail.streaming import jobs
+
+    counts = []
+    for checkpoint in ("one", "two", "two"):
+        stream = read_message_files(spark, small_tables, "feed_messages.parquet")
+        jobs.run_until_done(jobs.start_ingest(stream, f"{tmp_path}/live", f"{tmp_path}/{checkpoint}", trigger=None))
+        counts.append(jobs.read_batches(spark, f"{tmp_path}/live").count())
+    assert counts[0] > 0 and counts[1:] == [2 * counts[0]] * 2
