@@ -30,7 +30,7 @@ class PieceCache:
     emptied when it holds more than ``limit`` pieces, which costs time, not results.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 800_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 400_000):
         self.encode, self.limit = encode, limit
         self._clear()
 

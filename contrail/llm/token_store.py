@@ -191,7 +191,7 @@ def _shards(path: str, end_id: int):
             return out
 
         for batch in batches:
-            for a, b in slices(batch.column("text"), 16 << 20):
+            for a, b in slices(batch.column("text"), 6 << 20):
                 ids, counts = encode(batch.column("text").slice(a, b - a), cache)
                 at = 0
                 for key, own, n in zip(batch.column("id")[a:b].to_pylist(), batch.column("block")[a:b].to_pylist(), counts.tolist(), strict=True):
