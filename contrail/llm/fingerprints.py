@@ -54,7 +54,7 @@ def _frequent_somewhere(share: float):
         for batch in batches:
             texts = batch.column("text")
             n += len(texts)
-            for a, b in slices(texts, 16 << 20):
+            for a, b in slices(texts, 4 << 20):
                 own, times = np.unique(_distinct(texts.slice(a, b - a))[0], return_counts=True)
                 terms, at = np.unique(np.concatenate([terms, own]), return_inverse=True)
                 counts = np.bincount(at, np.concatenate([counts, times]), len(terms)).astype(np.int64)
