@@ -25,8 +25,8 @@ DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # ISO day text in messages: yyyy-M-d, optionally followed by a time part.
 ISO_DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}([T ].*)?$"
 
-# Year folder of an archive path: the four-digit segment right after 'flights/'.
-FOLDER_YEAR_PATTERN = r"flights/(\d{4})/"
+# Folder that holds the year folders, unless a job names another.
+ARCHIVE_ROOT = "flights"
 
 
 def _col(c) -> Column:
@@ -111,9 +111,14 @@ def is_csv_input(path) -> Column:
     return p.endswith(".csv") & ~name.startswith(".") & ~name.startswith("_")
 
 
-def folder_year(path) -> Column:
-    """Integer year of the folder right after ``flights/`` in an archive path, else NULL."""
-    return F.nullif(F.regexp_extract(_col(path), FOLDER_YEAR_PATTERN, 1), F.lit("")).cast("int")
+def folder_year(path, root: str = ARCHIVE_ROOT) -> Column:
+    """Integer year of the four-digit folder directly below the folder ``root`` in an archive path, else NULL."""
+    return F.nullif(F.regexp_extract(_col(path), rf"\Q{root.rstrip('/')}\E/(\d{{4}})/", 1), F.lit("")).cast("int")
+
+
+def year_folder(path, root: str = ARCHIVE_ROOT) -> Column:
+    """An archive path up to and including its year folder, or an empty text without one."""
+    return F.regexp_extract(_col(path), rf"^(.*?\Q{root.rstrip('/')}\E/\d{{4}}/)", 1)
 
 
 def canonical_code(code) -> Column:

@@ -9,6 +9,8 @@ refresh costs one pass over the batch plus a carrier-sized merge.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,6 @@ from contrail.schema import AIRLINE_STATS_TABLE, HISTORY_TABLE, ROUTE_STATS_TABL
 from contrail.sinks.tables import read_snapshot, replace_table
 
 STATE_TABLE = "airline_stats_state"
-APPLIED_TABLE = "airline_stats_batches"
 
 
 def refresh_gold(
@@ -46,15 +47,10 @@ def carrier_state(flights: DataFrame) -> DataFrame:
     )
 
 
-def merge_state(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Combine two carrier states (NULL carriers combine with each other)."""
-    return old.unionByName(new).groupBy("OP_UNIQUE_CARRIER").agg(
-        F.sum("n_rows").cast("bigint").alias("n_rows"),
-        F.sum("dep_sum").alias("dep_sum"),
-        F.sum("dep_n").cast("bigint").alias("dep_n"),
-        F.sum("cancel_sum").alias("cancel_sum"),
-        F.sum("cancel_n").cast("bigint").alias("cancel_n"),
-    )
+def merged_state(state: DataFrame) -> DataFrame:
+    """One row per carrier from the states of all batches (NULL carriers combine with each other)."""
+    sums = [F.sum(c).cast(state.schema[c].dataType).alias(c) for c in ("n_rows", "dep_sum", "dep_n", "cancel_sum", "cancel_n")]
+    return state.groupBy("OP_UNIQUE_CARRIER").agg(*sums)
 
 
 def stats_from_state(state: DataFrame) -> DataFrame:
@@ -74,24 +70,35 @@ def refresh_gold_incremental(
     root: str,
     gold_table: str = AIRLINE_STATS_TABLE,
     state_table: str = STATE_TABLE,
-    applied_table: str = APPLIED_TABLE,
 ) -> bool:
     """Fold one new batch of history into the carrier state and republish the gold table.
 
-    A batch id that was already applied is skipped, so a retried refresh
-    does not count a batch twice.  Returns whether the batch was applied.
+    The state keeps the sums of each batch apart, with its id.  A batch is
+    therefore counted exactly once, however often and wherever a refresh stops
+    and is retried; the gold table is always published again.  Returns whether
+    the batch was new.
     """
-    exists = spark.catalog.tableExists(state_table)
-    if exists and spark.catalog.tableExists(applied_table):
-        seen = read_snapshot(spark, applied_table).where(F.col("batch_id") == F.lit(batch_id))
-        if not seen.isEmpty():
-            return False
-    new_state = carrier_state(batch)
-    state = merge_state(read_snapshot(spark, state_table), new_state) if exists else new_state
-    replace_table(state, state_table, root)
-    applied = spark.createDataFrame([(batch_id,)], "batch_id string")
-    if spark.catalog.tableExists(applied_table):
-        applied = read_snapshot(spark, applied_table).unionByName(applied)
-    replace_table(applied, applied_table, root)
-    replace_table(stats_from_state(read_snapshot(spark, state_table)), gold_table, root)
-    return True
+    known = read_snapshot(spark, state_table) if spark.catalog.tableExists(state_table) else None
+    new = known is None or known.where(F.col("batch_id") == F.lit(batch_id)).isEmpty()
+    if new:
+        state = carrier_state(batch).withColumn("batch_id", F.lit(batch_id))
+        # a row for each carrier and batch: small enough for one file
+        replace_table((state if known is None else known.unionByName(state)).repartition(1), state_table, root)
+    replace_table(stats_from_state(merged_state(read_snapshot(spark, state_table))), gold_table, root)
+    return new
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: ``python -m contrail.plans.gold WAREHOUSE [--history ...] [--airlines ...] [--routes ...]``."""
+    parser = argparse.ArgumentParser(description="Refresh the gold tables from history")
+    parser.add_argument("warehouse")
+    parser.add_argument("--history", default=HISTORY_TABLE)
+    parser.add_argument("--airlines", default=AIRLINE_STATS_TABLE)
+    parser.add_argument("--routes", default=ROUTE_STATS_TABLE)
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("gold-refresh").getOrCreate()
+    refresh_gold(spark, args.warehouse, args.history, args.airlines, args.routes)
+
+
+if __name__ == "__main__":
+    main()

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import graph, models, quality, rankings, sketches, stats, trends
-from contrail.plans.inputs import archive_lines, history, read_input
+from contrail.operators import graph, models, quality, rankings, services, sketches, stats, trends
+from contrail.plans.history import conform_flights
+from contrail.plans.inputs import archive_lines, history, merged_archive, read_input
 from contrail.sources import archive
 
 
@@ -212,3 +213,18 @@ def delay_forecast(spark: SparkSession, tables: str) -> DataFrame:
 def route_clustering(spark: SparkSession, tables: str) -> DataFrame:
     """Busy routes grouped into clusters of similar delay and cancellation profile."""
     return models.route_clusters(history(spark, tables))
+
+
+def route_service_periods(spark: SparkSession, tables: str) -> DataFrame:
+    """When each carrier entered and left each route."""
+    return services.service_periods(history(spark, tables))
+
+
+def carrier_delay_vs_peers(spark: SparkSession, tables: str) -> DataFrame:
+    """Carriers' departure delays against those of others at the same airport and day."""
+    return services.delay_vs_peers(history(spark, tables))
+
+
+def history_source_diff(spark: SparkSession, tables: str) -> DataFrame:
+    """The CSV archive against the merged Parquet archive, month by month."""
+    return services.source_diff(history(spark, tables), conform_flights(merged_archive(spark, tables)))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def _quote(name: str) -> str:
+def quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
@@ -41,7 +41,7 @@ def replace_table(df: DataFrame, name: str, root: str) -> str:
     path = snapshot_folder(root, name)
     df.write.mode("errorifexists").parquet(path)
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {quoted(name)} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, path=path, source="parquet")
@@ -50,7 +50,7 @@ def replace_table(df: DataFrame, name: str, root: str) -> str:
 
 def table_location(spark: SparkSession, name: str) -> str:
     """The folder a catalog table currently points at."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(name)}").collect()
     for r in rows:
         if r[0] == "Location":
             return r[1]
@@ -59,6 +59,8 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 def read_snapshot(spark: SparkSession, name: str) -> DataFrame:
     """The table's current snapshot, pinned: later replaces do not change what this reads."""
+    if spark.catalog.getTable(name).tableType == "VIEW":
+        return spark.table(name)  # its folders never change, and are resolved here
     return spark.read.parquet(table_location(spark, name))
 
 
@@ -78,7 +80,7 @@ def ensure_table(
     """Create a Parquet table with ``schema`` at ``location`` if absent; existing data is kept."""
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({cols}) USING parquet{parts} LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted(name)} ({cols}) USING parquet{parts} LOCATION '{location}'")
 
 
 def append_table(df: DataFrame, name: str) -> None:

@@ -10,7 +10,7 @@ from contrail.plans import gold
 from contrail.plans import history as jobs
 from contrail.plans.inputs import archive_lines, history, read_input
 from contrail.sinks.tables import read_snapshot, replace_table
-from contrail.sources.archive import ArchiveError, read_csv_tree
+from contrail.sources.archive import ArchiveError, csv_lines, read_csv_tree
 from contrail.streaming.decode import decode_messages, to_messages
 from tests.helpers import rows_of
 
@@ -50,7 +50,6 @@ def test_backfill_rerun_and_status(spark, small_tables):
     assert status[2026] == ("skipped", 0) and status[2019][0] == "loaded"
     before = rows_of(spark.table("h_years"))
     jobs.year_backfill(spark, lines, listing, root, "h_years", [2020])
-    spark.catalog.refreshTable("h_years")
     assert rows_of(spark.table("h_years")) == before
     assert spark.table("h_years").where(F.col("folder_year") == 2019).count() == status[2019][1]
 
@@ -69,8 +68,8 @@ def test_incremental_gold_equals_full(spark, small_tables):
     root = _root()
     h = history(spark, small_tables)
     for i, part in enumerate([h.where(F.year("FL_DATE") < 2021), h.where(F.year("FL_DATE") >= 2021), h.where(F.col("FL_DATE").isNull())]):
-        assert gold.refresh_gold_incremental(spark, part, f"b{i}", root, "g_air", "g_state", "g_applied")
-    assert not gold.refresh_gold_incremental(spark, h, "b0", root, "g_air", "g_state", "g_applied")
+        assert gold.refresh_gold_incremental(spark, part, f"b{i}", root, "g_air", "g_state")
+    assert not gold.refresh_gold_incremental(spark, h, "b0", root, "g_air", "g_state")
     assert rows_of(spark.table("g_air")) == rows_of(airline_stats(h))
 
 
@@ -92,3 +91,44 @@ def test_publish_round_trip(spark, small_tables):
     clean = merged.where(~F.isnan("DEP_DELAY") | F.col("DEP_DELAY").isNull())
     decoded = decode_messages(to_messages(clean).select(F.col("value").cast("binary").alias("value")))
     assert rows_of(decoded) == rows_of(clean)
+
+
+def test_reloads_and_backfills_share_one_table(spark, small_tables):
+    root = _root()
+    rows, listing = read_input(spark, small_tables, "archive_rows"), read_input(spark, small_tables, "archive_files")
+    assert jobs.full_reload(spark, rows, listing, root, "h_shared").n_rows == csv_lines(rows).count()
+    before = rows_of(spark.table("h_shared"))
+    jobs.year_backfill(spark, rows, listing, root, "h_shared")
+    assert rows_of(spark.table("h_shared")) == before
+    unreadable = rows.withColumn("DEST", F.raise_error(F.lit("unreadable line")).cast("string"))
+    report = jobs.year_backfill(spark, unreadable, listing, root, "h_shared", [2020]).first()
+    assert report.status == "failed" and "unreadable line" in report.error
+    assert rows_of(spark.table("h_shared")) == before
+
+
+def test_a_refresh_that_stopped_half_way_is_retried(spark, small_tables, monkeypatch):
+    h, root = history(spark, small_tables), _root()
+    replace, written = gold.replace_table, []
+
+    def stops(df, name, where):
+        if written:
+            raise RuntimeError("stopped")
+        written.append(replace(df, name, where))
+
+    monkeypatch.setattr(gold, "replace_table", stops)
+    with pytest.raises(RuntimeError):
+        gold.refresh_gold_incremental(spark, h, "b", root, "g_air_retried", "g_state_retried")
+    monkeypatch.undo()
+    gold.refresh_gold_incremental(spark, h, "b", root, "g_air_retried", "g_state_retried")
+    assert rows_of(spark.table("g_air_retried")) == rows_of(airline_stats(h))
+
+
+def test_year_folders_below_any_root(spark, tmp_path):
+    # made-up archive files for the test
+    root = tmp_path / "on time"
+    for year in (2019, 2020):
+        (root / str(year) / "deep").mkdir(parents=True)
+        (root / str(year) / "deep" / "a.csv").write_text(HEADER + f"\n{year},1/5/{year} 12:00:00 AM,AA,JFK,LAX,10,5,0,2475\n")
+    jobs.main(["reload", str(root), _root(), "--table", "h_any"])
+    jobs.main(["backfill", str(root), _root(), "--table", "h_any", "--years", "2019-2021"])
+    assert [tuple(r) for r in spark.table("h_any").select("folder_year", "fl_year").orderBy("fl_year").collect()] == [(2019, 2019), (2020, 2020)]

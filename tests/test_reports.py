@@ -2,8 +2,8 @@
 
 import pytest
 
-from contrail.operators import quality, rankings, sketches, stats, trends
-from contrail.plans import live, reports
+from contrail.operators import quality, rankings, services, sketches, stats, trends
+from contrail.plans import live, reports, runs
 from contrail.sources import archive
 from tests.helpers import duck, rows_of
 
@@ -58,6 +58,10 @@ CASES = [
     (live.live_vs_history_carrier, live.LIVE_VS_HISTORY_CARRIER_SQL),
     (live.live_delay_alert, live.LIVE_DELAY_ALERT_SQL),
     (reports.archive_header_check, archive.HEADER_CHECK_SQL),
+    (reports.route_service_periods, services.ROUTE_SERVICE_PERIODS_SQL),
+    (reports.carrier_delay_vs_peers, services.CARRIER_DELAY_VS_PEERS_SQL),
+    (reports.history_source_diff, services.HISTORY_SOURCE_DIFF_SQL),
+    (runs.flights_enriched, services.FLIGHTS_ENRICHED_SQL),
 ]
 
 
@@ -66,3 +70,8 @@ CASES = [
 def test_report_matches_statement(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert rows_of(job(spark, tables)) == duck(tables, sql)
+
+
+@pytest.mark.parametrize("job,sql", [(runs.gold_refresh, runs.GOLD_REFRESH_SQL), (runs.history_load_layout, runs.HISTORY_LOAD_LAYOUT_SQL)])
+def test_reload_matches_statement(spark, small_tables, job, sql):
+    assert rows_of(job(spark, small_tables)) == duck(small_tables, sql)
