@@ -51,17 +51,18 @@ def known_codes(carriers: DataFrame, airports: DataFrame) -> DataFrame:
 def code_variants(flights: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
     """Every stored spelling of the three code fields, its canonical form and whether it is known.
 
-    The three fields are counted in one scan (each row yields one entry per
-    field) and one aggregate; the lookups have one row per code, so joining
+    Flights are counted per combination of the three fields first, and only those
+    counts are split by field; the lookups have one row per code, so joining
     them adds a small build side that Spark broadcasts when it fits.
     """
-    entries = flights.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("raw_code")) for c in CODE_COLUMNS])).alias("e")
-    ).select("e.field", "e.raw_code")
+    combinations = flights.groupBy(*CODE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    entries = combinations.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("raw_code")) for c in CODE_COLUMNS])), "n"
+    )
     counted = (
         entries.where(F.col("raw_code").isNotNull())
         .groupBy("field", "raw_code")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .agg(F.sum("n").alias("n_rows"))
         .withColumn("canonical_code", canonical_code(F.col("raw_code")))
     )
     lookup = known_codes(carriers, airports).select(

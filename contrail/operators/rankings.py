@@ -73,20 +73,16 @@ def worst_routes_per_carrier(carrier_routes: DataFrame, k: int = 3) -> DataFrame
 def carrier_rank_by_year(yearly: DataFrame) -> DataFrame:
     """Rank carriers within each year by mean departure delay; equal means share a rank.
 
-    The previous year's rank comes from an equi-join on ``(year - 1, carrier)``
-    of the per-year table with itself (one row per carrier and year).
+    The previous year's rank is that of the carrier's row before, if the years are adjacent.
     """
     known = yearly.where(
         F.col("fl_year").isNotNull() & F.col("OP_UNIQUE_CARRIER").isNotNull() & F.col("avg_dep_delay").isNotNull()
     )
     w = Window.partitionBy("fl_year").orderBy(F.col("avg_dep_delay").desc())
     ranked = known.select("fl_year", "OP_UNIQUE_CARRIER", "avg_dep_delay", F.rank().over(w).cast("int").alias("delay_rank"))
-    prev = ranked.select(
-        (F.col("fl_year") + F.lit(1)).alias("fl_year"),
-        F.col("OP_UNIQUE_CARRIER"),
-        F.col("delay_rank").alias("prev_rank"),
-    )
-    return ranked.join(prev, ["fl_year", "OP_UNIQUE_CARRIER"], "left").select(
+    years = Window.partitionBy("OP_UNIQUE_CARRIER").orderBy("fl_year")
+    adjacent = F.lag("fl_year").over(years) == F.col("fl_year") - F.lit(1)
+    return ranked.withColumn("prev_rank", F.when(adjacent, F.lag("delay_rank").over(years))).select(
         "fl_year",
         "OP_UNIQUE_CARRIER",
         "avg_dep_delay",

@@ -147,27 +147,20 @@ def dep_arr_delay_correlation(flights: DataFrame) -> DataFrame:
 def route_symmetry(flights: DataFrame) -> DataFrame:
     """Mean departure delay in both directions of every airport pair flown both ways.
 
-    Directed routes are aggregated first, so the join pairs route rows (one
-    per airport pair), never flight rows.
+    Both directions are summed in one pass, as two halves of the same pair.
     """
-    directed = (
-        flights.where(F.col("ORIGIN").isNotNull() & F.col("DEST").isNotNull() & (F.col("ORIGIN") != F.col("DEST")))
-        .groupBy("ORIGIN", "DEST")
-        .agg(F.count(F.lit(1)).alias("n"), F.avg("DEP_DELAY").alias("avg_dep"))
+    outward = F.col("ORIGIN") < F.col("DEST")
+    pairs = (
+        flights.where(F.col("ORIGIN") != F.col("DEST"))
+        .groupBy(F.least("ORIGIN", "DEST").alias("airport_a"), F.greatest("ORIGIN", "DEST").alias("airport_b"))
+        .agg(
+            F.count_if(outward).alias("flights_ab"),
+            F.count_if(~outward).alias("flights_ba"),
+            F.avg(F.when(outward, F.col("DEP_DELAY"))).alias("avg_dep_ab"),
+            F.avg(F.when(~outward, F.col("DEP_DELAY"))).alias("avg_dep_ba"),
+        )
     )
-    ab = directed.where(F.col("ORIGIN") < F.col("DEST")).select(
-        F.col("ORIGIN").alias("airport_a"),
-        F.col("DEST").alias("airport_b"),
-        F.col("n").alias("flights_ab"),
-        F.col("avg_dep").alias("avg_dep_ab"),
-    )
-    ba = directed.where(F.col("ORIGIN") > F.col("DEST")).select(
-        F.col("DEST").alias("airport_a"),
-        F.col("ORIGIN").alias("airport_b"),
-        F.col("n").alias("flights_ba"),
-        F.col("avg_dep").alias("avg_dep_ba"),
-    )
-    return ab.join(ba, ["airport_a", "airport_b"]).select(
+    return pairs.where("flights_ab > 0 and flights_ba > 0").select(
         "airport_a",
         "airport_b",
         "flights_ab",

@@ -1,7 +1,7 @@
 """Calendar trends per carrier: rolling means, month-over-month change, anomalies, linear trends.
 
 Each report first reduces flights to one row per carrier and day (or month)
-with a partially aggregated shuffle; windows and joins then run over those
+with a partially aggregated shuffle; windows then run over those
 daily or monthly rows, whose number is bounded by the calendar, not by the
 flight volume.
 """
@@ -45,14 +45,11 @@ def monthly_volume_change(flights: DataFrame) -> DataFrame:
         .groupBy("OP_UNIQUE_CARRIER", F.trunc("FL_DATE", "month").alias("month_start"))
         .agg(F.count(F.lit(1)).alias("n_flights"))
     )
-    prev = monthly.select(
-        "OP_UNIQUE_CARRIER",
-        F.add_months("month_start", 1).alias("month_start"),
-        F.col("n_flights").alias("prev_n"),
-    )
-    joined = monthly.join(prev, ["OP_UNIQUE_CARRIER", "month_start"], "left")
-    prev_flights = F.coalesce(F.col("prev_n"), F.lit(0)).cast("bigint")
-    return joined.select(
+    w = Window.partitionBy("OP_UNIQUE_CARRIER").orderBy("month_start")
+    before = monthly.select("*", F.lag("month_start").over(w).alias("prev_month"), F.lag("n_flights").over(w).alias("prev_n"))
+    adjacent = F.add_months("prev_month", 1) == F.col("month_start")
+    prev_flights = F.when(adjacent, F.col("prev_n")).otherwise(F.lit(0)).cast("bigint")
+    return before.select(
         "OP_UNIQUE_CARRIER",
         "month_start",
         "n_flights",
@@ -72,11 +69,11 @@ def anomaly_days(flights: DataFrame, z: float = 3.0, min_flights: int = 5) -> Da
         .groupBy("OP_UNIQUE_CARRIER", F.col("FL_DATE").alias("day"))
         .agg(F.count(F.lit(1)).alias("n_flights"), F.avg("DEP_DELAY").alias("daily_mean"))
     )
-    per_carrier = daily.groupBy("OP_UNIQUE_CARRIER").agg(
-        F.avg("daily_mean").alias("mu"), F.stddev_pop("daily_mean").alias("sigma")
+    all_days = Window.partitionBy("OP_UNIQUE_CARRIER")
+    compared = daily.select(
+        "*", F.avg("daily_mean").over(all_days).alias("mu"), F.stddev_pop("daily_mean").over(all_days).alias("sigma")
     )
-    joined = daily.join(per_carrier, "OP_UNIQUE_CARRIER")
-    return joined.where(
+    return compared.where(
         (F.col("n_flights") >= F.lit(min_flights)) & (F.col("daily_mean") > F.col("mu") + F.lit(z) * F.col("sigma"))
     ).select(
         "OP_UNIQUE_CARRIER",

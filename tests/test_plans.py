@@ -1,5 +1,7 @@
 """Physical plans: pruned scans, no Python evaluation, partial aggregation and top-k."""
 
+import pytest
+
 from contrail.plans import live, reports
 
 
@@ -24,3 +26,20 @@ def test_message_decoding_stays_in_the_jvm(spark, small_tables):
     plan = _plan(live.live_delay_by_carrier(spark, small_tables))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "ReadSchema: struct<value:binary>" in plan
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        reports.carrier_monthly_volume_change,
+        reports.delay_anomaly_days,
+        reports.carrier_rank_by_year,
+        reports.route_symmetry,
+        reports.delay_forecast,
+        reports.route_service_periods,
+        reports.carrier_delay_vs_peers,
+    ],
+)
+def test_reports_scan_the_archive_once(spark, small_tables, report):
+    plan = report(spark, small_tables)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1
