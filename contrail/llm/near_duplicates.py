@@ -20,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.components import components
@@ -167,16 +167,19 @@ def _links(members: DataFrame, sketched: DataFrame, threshold: float) -> DataFra
     # a document that shares many crowded bands is the likely origin of its copies
     crowd = members.groupBy("id").agg(F.sum("n").alias("crowd"))
     bags = stored(sketched.join(crowd, "id", "left_semi").select("id", "bag"), "bags")
-    members = members.join(crowd, "id").select("band", "id", "crowd", F.col("id").alias("component"), F.lit(True).alias("leads"))
+    unknown = F.lit(None).cast("int")
+    members = members.join(crowd, "id").select(
+        "band", "id", "crowd", F.col("id").alias("component"), F.lit(True).alias("leads"), unknown.alias("size"), unknown.alias("left")
+    )
     rounds = []
     while True:
         # one pick for each class of ids; four times the classes in each round settle a band of n in log n rounds
         classes = F.pmod(F.xxhash64("id"), F.lit(4 ** len(rounds)))
-        picks = members.where("leads").groupBy("band", classes.alias("class")).agg(F.max(F.struct("crowd", "id", "component")).alias("pick"))
+        picks = members.where("leads").groupBy("band", classes.alias("class")).agg(F.max(F.struct("crowd", "id", "component", "size", "left")).alias("pick"))
         apart = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
         picks = picks.join(apart, "band", "left_semi").groupBy("band").agg(F.collect_list("pick").alias("picks"))
         open_ = stored(members.join(picks, "band"), "open")
-        pairs = open_.select("id", "component", F.explode("picks").alias("pick")).where("component <> pick.component")
+        pairs = open_.select("id", F.explode(F.filter("picks", lambda p: _may_match(p, threshold))).alias("pick"))
         pairs = pairs.select(F.least("id", "pick.id").alias("a"), F.greatest("id", "pick.id").alias("b")).distinct()
         rounds.append(stored(similar(pairs, bags, threshold), "links"))
         if open_.isEmpty():
@@ -188,6 +191,18 @@ def _links(members: DataFrame, sketched: DataFrame, threshold: float) -> DataFra
         members = _relabelled(open_.where(~done).drop("picks"), open_, rounds[-1])
 
 
+def _may_match(pick: Column, threshold: float) -> Column:
+    """Whether a document of a group must be compared with one of its picks.
+
+    Joined documents need not be.  Two similar documents also have enough elements
+    ``left``, from the group's element on, in the group of their first shared
+    element.  They meet there, so groups in which too few are left can skip them.
+    """
+    needed = threshold / (1 + threshold) * (F.col("size") + pick["size"]) - 1e-6
+    enough = F.least(F.col("left"), pick["left"]) >= needed
+    return (F.col("component") != pick["component"]) & F.coalesce(enough, F.lit(True))
+
+
 def _by_rare_elements(open_: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """The open documents in groups by shared elements, such that similar ones always meet.
 
@@ -204,9 +219,11 @@ def _by_rare_elements(open_: DataFrame, bags: DataFrame, threshold: float) -> Da
     first = F.slice("order", 1, (n - F.ceil(n * F.lit(threshold - 1e-9)) + 1).cast("int"))
     early = n - F.ceil(n * F.lit(2 * threshold / (1 + threshold) - 1e-9)) + 1
     ordered = elements.join(often, "band").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("often", "band"))).alias("order"))
-    placed = F.transform(first, lambda x, i: F.struct(x["often"].alias("often"), x["band"].cast("long").alias("band"), (i < early).alias("leads")))
+    placed = F.transform(first, lambda x, i: F.struct(
+        x["often"].alias("often"), x["band"].cast("long").alias("band"), (i < early).alias("leads"), n.alias("size"), (n - i).alias("left")
+    ))
     shared = ordered.select("id", F.inline(placed)).where("often > 1")
-    return shared.join(docs, "id").select("band", "id", "crowd", "component", "leads")
+    return shared.join(docs, "id").select("band", "id", "crowd", "component", "leads", "size", "left")
 
 
 def _relabelled(members: DataFrame, known: DataFrame, links: DataFrame) -> DataFrame:
@@ -220,7 +237,7 @@ def _relabelled(members: DataFrame, known: DataFrame, links: DataFrame) -> DataF
     for _ in range(2):
         reached = both.join(now.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("new"))
         now = now.join(reached, "id", "left").select("id", F.least("component", "new").alias("component"))
-    return members.drop("component").join(now, "id").select("band", "id", "crowd", "component", "leads")
+    return members.drop("component").join(now, "id").select("band", "id", "crowd", "component", "leads", "size", "left")
 
 
 def near_duplicates(

@@ -75,6 +75,27 @@ def test_near_duplicates_are_the_linked_classes(docs, rows, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_crowds_of_edited_copies_lose_no_link(spark):
+    # made-up copies of one text that is missing itself: most are just not similar enough to each other
+    rng = np.random.default_rng(5)
+    text, bags, made = [f"w{k}" for k in range(200)], {}, []
+    for i in range(90):
+        w = text[: 200 - int(rng.integers(0, 25))]
+        for at in rng.integers(0, len(w), int(rng.integers(2, 6))):
+            w[at] = f"e{i}x{at}"
+        bags[i] = {tuple(w[k : k + 5]) for k in range(len(w) - 4)}
+        made.append((i, " ".join(w)))
+    low, before = {i: i for i in bags}, None
+    linked = [(a, b) for a, b in itertools.combinations(bags, 2) if len(bags[a] & bags[b]) >= 0.8 * len(bags[a] | bags[b])]
+    while low != before:
+        before = dict(low)
+        for a, b in linked:
+            low[a] = low[b] = min(low[a], low[b])
+    assert 3 < len(set(low.values())) < 87
+    found = near_duplicates.near_duplicates(spark.createDataFrame(made, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == low
+
+
 def test_signatures_agree_as_often_as_sets_are_similar():
     rng = np.random.default_rng(1)
     elements = rng.integers(0, 2**63, 300).astype(np.uint64)
