@@ -149,6 +149,28 @@ def test_repeated_passages_go_and_first_ones_stay(spark, docs, none):
     assert line_dedup.without_repeats(none).count() == 0
 
 
+def test_repeated_passages_go_from_the_middle_of_a_line(spark):
+    rng = random.Random(4)
+    words = lambda n: [f"{rng.randrange(10**6):x}" for _ in range(n)]
+    given, left = [], {}
+    for i in range(0, 120, 2):
+        passage = words(50)
+        if i % 4:
+            passage[rng.randrange(50)] += "."
+        before, after = words(1 + i % 37), words(i % 23)
+        given += [(i, " ".join(words(i % 11) + passage + words(9))), (i + 1, " ".join(before + passage + after))]
+        left[i + 1] = before, after
+    signs = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(200))
+    given += [(200, signs), (201, "一二三四五" + signs)]
+    found = dict(line_dedup.without_repeats(spark.createDataFrame(given, "doc_id long, text string")).collect())
+    assert all(found[i] == t for i, t in given if i % 2 == 0)
+    for i, (before, after) in left.items():
+        rest = found[i].split()
+        # up to twelve words at either end of a copy stay with the text around it
+        assert rest[: len(before)] == before and rest[len(rest) - len(after) :] == after and len(rest) <= len(before + after) + 25
+    assert found[201].startswith("一二三四五") and len(found[201]) < 35
+
+
 def test_sharding_is_even_and_stable(docs, none):
     few, more = [f"s{i}" for i in range(10)], [f"s{i}" for i in range(11)]
     a, b = sharding.lookup_table(few, 1009), sharding.lookup_table(more, 1009)
