@@ -4,8 +4,9 @@ A page is read into text nodes, each with the path of tags from the root.  Menus
 forms, adverts and the like, where markup names them, are left out.  For each
 remaining path the mean text length and the mean punctuation of its nodes are
 smoothed over neighbouring paths and multiplied.  Paths at or above a share of
-the page's standard deviation are content.  The main text is everything left in
-the element around them, so that short paragraphs and titles of an article stay.
+the page's standard deviation are content.  The main text is all content, and
+everything left in the element around it, so that short paragraphs and titles
+of an article stay.
 """
 
 from __future__ import annotations
@@ -176,7 +177,7 @@ def main_text(html: str) -> str:
     n, length, marks = np.array(list(sums.values()), float).T
     score = _smoothed(length / n) * (1 + _smoothed(marks / n))
     content = {p for p, s in zip(sums, score.tolist(), strict=True) if s >= 0.5 * score.std()}
-    # the element that holds most of the content's text, taken from the outermost down
+    # the article with most of the content's text or else the innermost element with all of it; short blocks in there stay too
     weight: dict[int, int] = defaultdict(int)
     holders: dict[int, _Node] = {}
     total = 0
@@ -189,11 +190,11 @@ def main_text(html: str) -> str:
                 holders[id(up)] = up
                 up = up.up
     articles = [k for k, x in holders.items() if x.tag in _HOLDERS and 2 * weight[k] >= total]
-    blocks = [k for k, x in holders.items() if x.tag in _SCOPES and 10 * weight[k] >= 9 * total]
+    blocks = [k for k, x in holders.items() if x.tag in _SCOPES and weight[k] == total]
     inner = min(articles, key=lambda k: (weight[k], -len(holders[k].path))) if articles else min(
         blocks, key=lambda k: -len(holders[k].path), default=None
     )
-    return "\n".join(text for node, text in found if inner is None or _below(node, holders[inner]))
+    return "\n".join(text for node, text in found if inner is None or node.path in content or _below(node, holders[inner]))
 
 
 def _below(node: _Node | None, top: _Node) -> bool:

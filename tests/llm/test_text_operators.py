@@ -279,6 +279,19 @@ def test_main_text_without_what_surrounds_it(spark):
     assert [r.n_chars for r in html_text.extracted(pages).orderBy("page_id").collect()] == [len("Title\nOne & two, three.\nFour five"), 0]
 
 
+@pytest.mark.parametrize("n", [1, 10, 100])
+def test_main_text_keeps_content_around_its_largest_part(n):
+    said = "A paragraph of some length, with a comma, and a full stop."
+    body = " ".join([said] * n)
+    for page in (
+        f"<div><p>{said}</p><div><p>{body}</p></div><p>{said}</p></div>",
+        f"<div><p>{said}</p><blockquote><p>{said}</p><p>{body}</p></blockquote><p>{said}</p></div>",
+        f"<main><p>{said}</p><article><p>{body}</p></article><p>{said}</p></main>",
+    ):
+        text = html_text.main_text(page).split("\n")
+        assert text[0] == text[-1] == said and body in text, page[:90]
+
+
 def test_pipeline_keeps_columns(spark, docs, tmp_path):
     spark.createDataFrame([(i, i % 2, 0) for i in range(0, 90, 3)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([("q", "a b c d e f g h i j k l m n")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
