@@ -27,11 +27,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without the passages that earlier ones hold; those that held nothing else go."""
-    left = line_dedup.without_repeats(docs)
+    """Documents without the passages that earlier ones hold; those that held nothing else go, blank ones stay."""
+    blank = lambda text: F.btrim(text, F.lit(" \t\r\n")) == ""
+    left = line_dedup.without_repeats(docs.withColumn("_was_blank", F.coalesce(blank(docs["text"]), F.lit(False))))
+    left = left.where(F.col("_was_blank") | F.col("text").isNull() | ~blank(F.col("text"))).drop("_was_blank")
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.where(left["text"].isNull() | (F.btrim(left["text"], F.lit(" \t\r\n")) != ""))
+    return left
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

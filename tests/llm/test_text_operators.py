@@ -292,6 +292,13 @@ def test_main_text_keeps_content_around_its_largest_part(n):
         assert text[0] == text[-1] == said and body in text, page[:90]
 
 
+def test_only_documents_emptied_by_the_removal_of_passages_go(spark):
+    passage = prose(random.Random(8), 80)
+    df = spark.createDataFrame([(1, passage), (2, passage), (3, ""), (4, " \n"), (5, None)], "doc_id long, text string")
+    found = dict(corpus_pipeline.new_passages(spark, df, "").collect())
+    assert found == {1: passage, 3: "", 4: " \n", 5: None}
+
+
 def test_pipeline_keeps_columns(spark, docs, tmp_path):
     spark.createDataFrame([(i, i % 2, 0) for i in range(0, 90, 3)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([("q", "a b c d e f g h i j k l m n")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
