@@ -31,7 +31,6 @@ from contrail.llm.words import slices
 LONGEST = 5
 MIN_COUNT = 100
 TOP = 2_000
-SLICE_BYTES = 4 << 20
 WORDS_PER_BLOCK = 4_000_000
 PHRASES_PER_TRIE = 1_000_000
 WORDS_AT_ONCE = 2_000_000
@@ -79,7 +78,7 @@ def cut(texts: pa.Array, langs: pa.Array) -> Cut:
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of each word, and under a NULL word those of all words."""
     for batch in batches:
-        for a, b in slices(batch.column("text"), SLICE_BYTES):
+        for a, b in slices(batch.column("text")):
             found = cut(batch.column("text").slice(a, b - a), batch.column("lang").slice(a, b - a))
             n = pa.array(np.bincount(found.which, minlength=len(found.words)))
             yield pa.RecordBatch.from_arrays([found.langs, found.words, n], names=["lang", "word", "n"])
@@ -96,7 +95,7 @@ def _numbered(keys: pa.Array, numbers: pa.Array, last: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in slices(batch.column("text"), SLICE_BYTES):
+            for a, b in slices(batch.column("text")):
                 part = batch.slice(a, b - a)
                 found = cut(part.column("text"), part.column("lang"))
                 at = pc.index_in(pc.binary_join_element_wise(found.words, found.langs, "\t"), value_set=keys)
@@ -212,10 +211,11 @@ def _counted(phrases: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of pairs of numbers, each pair as one number: there are many, and these are quicker to shuffle than lists."""
     for row in _rows(batches):
         at = np.flatnonzero((row[:-1] > 0) & (row[1:] > 0))
-        keys, n = np.unique(row[at].astype(np.int64) << 32 | row[at + 1], return_counts=True)
-        yield _counted(np.column_stack([keys >> 32, keys & 0xFFFFFFFF]), n)
+        pairs, n = np.unique(row[at].astype(np.int64) << 32 | row[at + 1], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
 
 
 def _triples(pairs: np.ndarray, every: bool):
@@ -261,6 +261,13 @@ def _blocks(phrases: DataFrame, width: int) -> Iterator[tuple[np.ndarray, bool]]
         yield np.column_stack([c.to_numpy() for c in columns]).reshape(-1, width).astype(np.int64), parts == 1
 
 
+def _frequent_pairs(rows: DataFrame, min_count: int) -> DataFrame:
+    """Pairs of words that are frequent enough, with their counts; written."""
+    counts = rows.mapInArrow(_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    numbers = F.shiftright("pair", 32), F.col("pair").bitwiseAND(0xFFFFFFFF)
+    return stored(counts.select(F.array(*numbers).cast("array<int>").alias("phrase"), "n"), "pairs")
+
+
 def _frequent(rows: DataFrame, steps: list[Callable], min_count: int) -> DataFrame:
     """Phrases that the steps find in ``rows`` often enough, with their counts; written."""
     nothing = rows.sparkSession.createDataFrame([], "phrase array<int>, n long")
@@ -316,7 +323,7 @@ def collocations(
     totals = counts.where("word is null").select("lang", F.col("n").alias("total"))
     words, rows = _in_numbers(given, counts.where("word is not null"))
 
-    pairs = _frequent(rows, [_pairs], min_count)
+    pairs = _frequent_pairs(rows, min_count)
     triples = _frequent(rows, [_triples(*block) for block in _blocks(pairs, 2)], min_count)
     four = stored(_joined(triples, 3), "candidates")
     longer = four.unionByName(_joined(four, 4))
