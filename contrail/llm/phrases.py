@@ -137,13 +137,12 @@ class Trie(NamedTuple):
 
 def trie(phrases: np.ndarray) -> Trie:
     """A trie for the rows of ``phrases``, which are word numbers from 1, with zeros after shorter phrases."""
-    shifts = np.arange(DIGITS)[::-1] * 10
-    digits = (phrases[:, :, None] >> shifts & (RADIX - 1)).reshape(len(phrases), -1)
     size = np.count_nonzero(phrases, axis=1) * DIGITS
     node, parents, steps, nodes = np.zeros(len(phrases), np.int64), [], [], 1
-    for depth in range(digits.shape[1]):
+    for depth in range(DIGITS * phrases.shape[1]):
         on = np.flatnonzero(size > depth)
-        edges, which = np.unique(node[on] * RADIX + digits[on, depth], return_inverse=True)
+        digit = phrases[on, depth // DIGITS] >> 10 * (DIGITS - 1 - depth % DIGITS) & (RADIX - 1)
+        edges, which = np.unique(node[on] * RADIX + digit, return_inverse=True)
         node[on] = nodes + which
         parents.append(edges // RADIX)
         steps.append(edges % RADIX)
@@ -325,10 +324,11 @@ def collocations(
 
     pairs = _frequent_pairs(rows, min_count)
     triples = _frequent(rows, [_triples(*block) for block in _blocks(pairs, 2)], min_count)
-    four = stored(_joined(triples, 3), "candidates")
-    longer = four.unionByName(_joined(four, 4))
-    longer = _frequent(rows, [_longer(*block) for block in _blocks(longer, LONGEST)], min_count)
-    found = pairs.unionByName(triples).unionByName(longer)
+    found, last = pairs.unionByName(triples), triples
+    for size in range(4, LONGEST + 1):
+        candidates = stored(_joined(last, size - 1), "candidates")
+        last = _frequent(rows, [_longer(*block) for block in _blocks(candidates, size)], min_count)
+        found = found.unionByName(last)
 
     known = found.unionByName(words.select(F.array("number").alias("phrase"), "n"))
     cuts = found.select("phrase", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), F.size("phrase") - 1)).alias("k"))
