@@ -129,7 +129,10 @@ def with_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
     """``(page_id, url, good)`` of every page: whether its main text passes the quality model that labelled documents teach."""
     page = F.struct(F.lit("page").alias("kind"), F.col("page_id").alias("number"), F.coalesce("url", F.lit("")).alias("url"))
     doc = F.struct(F.lit("document").alias("kind"), F.col("doc_id").alias("number"), F.lit("").alias("url"))
-    taught = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi").select(doc.alias("id"), "text")
+    # as many documents as the model learns from at most, so few that their ids go to all tasks
+    n = max(labels.count(), 1)
+    known = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(n)) < quality.MOST_LABELLED).select("doc_id")
+    taught = docs.join(F.broadcast(known), "doc_id", "left_semi").select(doc.alias("id"), "text")
     texts = html_text.extracted(pages).select(page.alias("id"), "text").unionByName(taught)
     scores = quality.scored(texts, labels.select(doc.alias("id"), "quality"), "id")
     return scores.where(F.col("id.kind") == "page").select(F.col("id.number").alias("page_id"), "id.url", F.col("predicted").alias("good"))
