@@ -33,7 +33,6 @@ BEST = 50
 TERMS_PER_BLOCK = 200_000
 COMMON_TERMS = 16
 PAIRS = 512
-FIRST_SEGMENTS = 8
 
 SEGMENT = "ids array<long>, lengths array<long>, terms array<long>, sizes array<int>, docs array<int>, counts array<int>"
 WEIGHTED = (
@@ -295,9 +294,10 @@ def ranked(segments: DataFrame, queries: DataFrame, best: int = BEST, item_col:
         weights = np.array([floor(1000 * log((2 * (n_docs or 0) + 2) / (2 * n + 1))) for n in held.tolist()], np.int64)
         asked = Queries(terms, numbers, _shared_pairs(numbers, held))
         own = stored(segments.mapInArrow(_weighted(asked, weights, n_docs or 0, n_terms or 0), WEIGHTED), "weighted_segments")
-        # what the first segments hold gives every task a score to beat
+        # what the segments of one file hold gives every task a score to beat
         least, shape = np.ones(len(names), np.int64), "query int, id long, score long"
-        first = own.limit(FIRST_SEGMENTS).mapInArrow(_search(asked, least, best), shape).toArrow()
+        files = own.inputFiles()[:1]
+        first = (spark.read.schema(own.schema).parquet(*files) if files else own).mapInArrow(_search(asked, least, best), shape).toArrow()
         query, score = first.column("query").to_numpy(), first.column("score").to_numpy()
         full = np.bincount(query, minlength=len(names)) == best
         lowest = np.full(len(names), np.iinfo(np.int64).max)

@@ -57,7 +57,6 @@ def plain_search(rows, items, best):
 @pytest.mark.parametrize("block", [20, 200_000])
 def test_ranked_search(spark, docs, rows, monkeypatch, block):
     monkeypatch.setattr(ranked_search, "TERMS_PER_BLOCK", block)
-    monkeypatch.setattr(ranked_search, "FIRST_SEGMENTS", 2)
     items = [("a", rows[3][1]), ("b", "c1 c2 c3 stock"), ("b", "exchange r1"), ("none", "unheard"), ("null", None), (None, "漢字 é"), ("same", "c1"), ("é", "ÉTÉ")]
     found = ranked_search.ranked(ranked_search.index(docs), spark.createDataFrame(items, "item_id string, text string"), best=7)
     assert sorted((tuple(r) for r in found.collect()), key=str) == plain_search(rows, items, 7)
