@@ -16,10 +16,11 @@ from contrail.operators import rankings, stats
 from contrail.operators.stats import AIRLINE_STATS_SQL
 from contrail.plans.inputs import history, merged_archive, messages
 from contrail.session import scratch_path, unique_name
+from contrail.sinks.live_table import create_live_table
 from contrail.sinks.tables import read_snapshot
 from contrail.sources.messages import read_message_files
 from contrail.streaming import decode as live
-from contrail.streaming import jobs
+from contrail.streaming import hourly, jobs
 
 MESSAGES_FILE = "feed_messages.parquet"
 
@@ -32,11 +33,10 @@ def live_rows(spark: SparkSession, tables: str) -> DataFrame:
 def live_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Replay the topic through the streaming ingest; returns the real-time table."""
     root = scratch_path(spark, "live")
-    name = unique_name("realtime_flights")
-    location = f"{root}/{name}"
+    table = create_live_table(spark, unique_name("realtime_flights"), root)
     stream = read_message_files(spark, tables, MESSAGES_FILE)
-    jobs.run_until_done(jobs.start_ingest(stream, location, f"{root}/checkpoints/{name}", trigger=None))
-    return jobs.live_view(spark, name, location)
+    jobs.run_until_done(jobs.start_ingest(stream, table.batches, f"{root}/checkpoints/{table.name}", trigger=None))
+    return spark.table(table.name)
 
 
 def live_metrics_running(spark: SparkSession, tables: str) -> DataFrame:
@@ -85,12 +85,23 @@ def live_duplicate_messages(spark: SparkSession, tables: str) -> DataFrame:
     return live.duplicate_payloads(messages(spark, tables))
 
 
+def _replayed_by_hour(spark: SparkSession, tables: str, result: hourly.HourlyResult) -> str:
+    """Replay the topic through an hourly job, up to its last hour; returns the job's folder."""
+    root = scratch_path(spark, "live")
+    stream = read_message_files(spark, tables, MESSAGES_FILE)
+    jobs.run_until_done(hourly.start_hourly(stream, f"{root}/hours", f"{root}/checkpoint", result, trigger=None))
+    hourly.publish_open_hours(spark, f"{root}/hours", result)
+    return f"{root}/hours"
+
+
 def live_stream_dedup(spark: SparkSession, tables: str) -> DataFrame:
-    return live.drop_redeliveries(messages(spark, tables))
+    """The topic's messages without redeliveries, as the stream writes them to their own table."""
+    return hourly.kept_messages(spark, _replayed_by_hour(spark, tables, hourly.WITHOUT_REDELIVERIES))
 
 
 def live_hourly_window_delay(spark: SparkSession, tables: str) -> DataFrame:
-    return live.hourly_window_delay(messages(spark, tables))
+    """Messages and mean delay of each carrier and hour, as the stream publishes them."""
+    return hourly.window_delays(spark, _replayed_by_hour(spark, tables, hourly.WINDOW_DELAYS))
 
 
 def live_vs_history_carrier(spark: SparkSession, tables: str) -> DataFrame:

@@ -58,10 +58,10 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
     )
 
 
-def drop_redeliveries(messages: DataFrame, within_seconds: int = 3600) -> DataFrame:
-    """Messages kept after dropping redeliveries, with their position and decoded flight.
+def with_redeliveries(messages: DataFrame, within_seconds: int = 3600) -> DataFrame:
+    """``(partition, offset, timestamp, value, redelivered)`` of all messages.
 
-    In the order (timestamp, partition, offset), a message is dropped when
+    In the order (timestamp, partition, offset), a message is a redelivery when
     the previous message with identical bytes is at most ``within_seconds``
     older.  To keep a hot payload from landing in one task, messages are
     grouped by payload *and* time bucket of ``within_seconds``: the previous
@@ -82,8 +82,13 @@ def drop_redeliveries(messages: DataFrame, within_seconds: int = 3600) -> DataFr
     on = F.col("value").eqNullSafe(F.col("prev_value")) & (F.col("bucket") == F.col("next_bucket"))
     joined = with_prev.join(last_in_bucket, on, "left")
     prev = F.coalesce(F.col("prev_t"), F.col("bucket_last_t"))
-    kept = joined.where(prev.isNull() | (F.col("t") - prev > F.lit(float(within_seconds))))
-    return decode_messages(kept, keep=("partition", "offset"))
+    again = F.coalesce(F.col("t") - prev <= F.lit(float(within_seconds)), F.lit(False))
+    return joined.select("partition", "offset", "timestamp", "value", again.alias("redelivered"))
+
+
+def drop_redeliveries(messages: DataFrame, within_seconds: int = 3600) -> DataFrame:
+    """Messages that are no redeliveries, with their position and decoded flight."""
+    return decode_messages(with_redeliveries(messages, within_seconds).where(~F.col("redelivered")), keep=("partition", "offset"))
 
 
 def hourly_window_delay(messages: DataFrame, lateness: str = "3 hours") -> DataFrame:

@@ -7,28 +7,22 @@ after a crash rewrites its own partition instead of appending twice.  The
 checkpoint records source offsets; checkpoint and table folder are created
 together and belong together.
 
-Readers use the view returned by :func:`live_view`: compacted snapshots
-plus the batches committed after them.  :func:`compact` rewrites committed
-batches into one snapshot and swaps the view in one catalog update, while
-the stream keeps appending new batch partitions untouched.
+Readers use the catalog table that ``contrail.sinks.live_table`` puts over these batches.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
-from contrail.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
+from contrail.schema import FLIGHT_SCHEMA
+from contrail.sinks.live_table import LIVE_SCHEMA, create_empty
 from contrail.sinks.tables import replace_table
 from contrail.streaming.decode import carrier_live_metrics, decode_messages, delay_alerts, hourly_window_delay
 
 DEFAULT_TRIGGER = "5 seconds"
-LIVE_SCHEMA = StructType([*FLIGHT_SCHEMA.fields, StructField("batch_id", LongType())])
 
 
 def _trigger(writer, trigger: str | None):
@@ -37,11 +31,6 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
-def ensure_live_table(spark: SparkSession, location: str) -> None:
-    """Create the batch folder of a live table if it does not exist yet; existing batches are kept."""
-    spark.createDataFrame([], LIVE_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(location)
-
-
 def _first_batch(spark: SparkSession, location: str, checkpoint: str) -> int:
     """Number of the first batch that a checkpoint's stream writes to a live table.
 
@@ -70,7 +59,7 @@ def start_ingest(
     ``trigger=None`` processes what is available and stops (a bounded run).
     """
     spark = messages.sparkSession
-    ensure_live_table(spark, location)
+    create_empty(spark, f"{location}/batch_id=-1", FLIGHT_SCHEMA)
     first = _first_batch(spark, location, checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -93,37 +82,6 @@ def read_batches(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(LIVE_SCHEMA).parquet(location)
 
 
-def live_view(spark: SparkSession, name: str, location: str, compacted: str | None = None, upto: int = -1) -> DataFrame:
-    """Define (or redefine) the reader view: a compacted snapshot plus batches after ``upto``."""
-    batches = f"SELECT {', '.join(FLIGHT_COLUMNS)} FROM parquet.`{location}` WHERE batch_id > {int(upto)}"
-    body = batches
-    if compacted:
-        body = f"SELECT {', '.join(FLIGHT_COLUMNS)} FROM parquet.`{compacted}` UNION ALL {batches}"
-    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {body}")
-    return spark.table(name)
-
-
-def compact(spark: SparkSession, name: str, location: str, root: str, compacted: str | None = None, upto: int = -1) -> tuple[str, int]:
-    """Rewrite all committed batches into one snapshot and swap the reader view to it.
-
-    Returns the new snapshot folder and the last batch it covers.  Batches
-    the stream commits meanwhile have higher ids and stay visible through
-    the view; the stream's checkpoint is untouched.
-    """
-    batches = read_batches(spark, location)
-    last = batches.agg(F.max("batch_id")).first()[0]
-    if last is None or last <= upto:
-        return compacted, upto
-    rows = batches.where((F.col("batch_id") > F.lit(upto)) & (F.col("batch_id") <= F.lit(last))).select(*FLIGHT_COLUMNS)
-    if compacted:
-        rows = spark.read.parquet(compacted).select(*FLIGHT_COLUMNS).unionByName(rows)
-    target = f"{root.rstrip('/')}/{name}_compacted/upto-{last:012d}-{uuid.uuid4().hex[:8]}"
-    n_files = max(1, spark.sparkContext.defaultParallelism // 8)
-    rows.coalesce(n_files).write.mode("errorifexists").parquet(target)
-    live_view(spark, name, location, target, last)
-    return target, last
-
-
 def start_live_metrics(
     messages: DataFrame,
     root: str,
@@ -146,24 +104,6 @@ def start_live_metrics(
     return _trigger(writer, trigger).start()
 
 
-def start_hourly_windows(
-    messages: DataFrame,
-    location: str,
-    checkpoint: str,
-    lateness: str = "3 hours",
-    trigger: str | None = DEFAULT_TRIGGER,
-) -> StreamingQuery:
-    """Append each closed hourly window per carrier to Parquet at ``location`` once it can no longer change."""
-    windows = hourly_window_delay(messages, lateness)
-    writer = (
-        windows.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", location)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, trigger).start()
-
-
 def start_delay_alerts(
     messages: DataFrame,
     history_stats: DataFrame,
@@ -201,22 +141,3 @@ def start_quarantine(messages: DataFrame, location: str, checkpoint: str, trigge
 def run_until_done(query: StreamingQuery) -> None:
     """Wait for a bounded (available-now) query to finish, however long it takes; its errors are raised."""
     query.awaitTermination()
-
-
-def start_dedup(
-    messages: DataFrame,
-    location: str,
-    checkpoint: str,
-    within_seconds: int = 3600,
-    trigger: str | None = DEFAULT_TRIGGER,
-) -> StreamingQuery:
-    """Append messages that are not redeliveries, decoded with their position, to Parquet at ``location``."""
-    from contrail.streaming.dedup import dedup_stream
-
-    writer = (
-        dedup_stream(messages, within_seconds)
-        .writeStream.format("parquet")
-        .option("path", location)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, trigger).start()

@@ -5,13 +5,16 @@ import json
 import tempfile
 from collections import defaultdict
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from contrail.plans.inputs import messages
+from contrail.sinks.live_table import create_live_table
 from contrail.sinks.tables import read_snapshot
 from contrail.sources.messages import read_message_files
 from contrail.streaming import decode as live
-from contrail.streaming import jobs
+from contrail.streaming import hourly, jobs
 from tests.helpers import rows_of
 
 
@@ -21,11 +24,13 @@ def _stream(spark, tables):
 
 def test_stream_ingest_equals_batch_decode(spark, small_tables):
     root = tempfile.mkdtemp(prefix="contrail-live-")
-    jobs.run_until_done(jobs.start_ingest(_stream(spark, small_tables), f"{root}/rt", f"{root}/ck", trigger=None))
-    table = jobs.live_view(spark, "rt_test", f"{root}/rt")
-    assert rows_of(table) == rows_of(live.decode_messages(messages(spark, small_tables)))
+    table = create_live_table(spark, "rt_test", root)
+    assert spark.table("rt_test").count() == 0
+    jobs.run_until_done(jobs.start_ingest(_stream(spark, small_tables), table.batches, f"{root}/ck", trigger=None))
+    assert create_live_table(spark, "rt_test", root) == table
+    assert rows_of(spark.table("rt_test")) == rows_of(live.decode_messages(messages(spark, small_tables)))
     # A restart with the same checkpoint and no new messages adds nothing.
-    jobs.run_until_done(jobs.start_ingest(_stream(spark, small_tables), f"{root}/rt", f"{root}/ck", trigger=None))
+    jobs.run_until_done(jobs.start_ingest(_stream(spark, small_tables), table.batches, f"{root}/ck", trigger=None))
     assert spark.table("rt_test").count() == messages(spark, small_tables).count()
 
 
@@ -36,14 +41,44 @@ def test_running_metrics_equal_batch(spark, small_tables):
     assert rows_of(read_snapshot(spark, "lm_test")) == rows_of(batch)
 
 
-def test_closed_windows_stream_equals_batch(spark, small_tables):
-    root = tempfile.mkdtemp(prefix="contrail-live-")
-    jobs.run_until_done(jobs.start_hourly_windows(_stream(spark, small_tables), f"{root}/w", f"{root}/ck", trigger=None))
-    emitted = spark.read.parquet(f"{root}/w")
-    batch = live.hourly_window_delay(messages(spark, small_tables))
-    assert emitted.count() > 0
-    closed = batch.join(emitted.select("window_start").distinct(), "window_start", "left_semi")
-    assert rows_of(emitted) == rows_of(closed)
+def _arriving(spark, tables, root, shuffled):
+    """The topic as files that arrive in the order of their names: by time, or in an order that has nothing to do with it."""
+    spread = F.xxhash64("partition", "offset") if shuffled else F.unix_micros(F.col("timestamp").cast("timestamp"))
+    rows = messages(spark, tables).withColumn("part", F.ntile(3).over(Window.orderBy(spread)))
+    for part in range(1, 4):
+        rows.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{root}/topic")
+        yield read_message_files(spark, f"{root}/topic", max_files_per_trigger=1)
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+@pytest.mark.parametrize(
+    "result, read, batch",
+    [(hourly.WINDOW_DELAYS, hourly.window_delays, live.hourly_window_delay), (hourly.WITHOUT_REDELIVERIES, hourly.kept_messages, live.drop_redeliveries)],
+)
+def test_hourly_results_do_not_depend_on_arrival(spark, small_tables, tmp_path, shuffled, result, read, batch):
+    expected, folder = rows_of(batch(messages(spark, small_tables))), f"{tmp_path}/hours"
+    for n, stream in enumerate(_arriving(spark, small_tables, tmp_path, shuffled)):
+        # each run starts anew from the checkpoint
+        jobs.run_until_done(hourly.start_hourly(stream, folder, f"{tmp_path}/checkpoint", result, trigger=None))
+        if n == 1:
+            hourly.publish_open_hours(spark, folder, result)
+    if not shuffled:
+        # the last hours still wait for late messages
+        assert 0 < len(rows_of(read(spark, folder))) < len(expected)
+    hourly.publish_open_hours(spark, folder, result)
+    assert rows_of(read(spark, folder)) == expected
+
+
+def test_a_late_copy_is_judged_by_its_own_time(spark, tmp_path):
+    # made-up messages: the noon copy comes first, one of two hours earlier later, then one that makes noon's a redelivery
+    folder, noon = f"{tmp_path}/hours", dt.datetime(2026, 11, 2, 12)
+    for offset, (minutes, kept) in enumerate([(0, {0}), (-120, {0, 1}), (-30, {1, 2})]):
+        row = (0, offset, noon + dt.timedelta(minutes=minutes), bytearray(b"{}"))
+        spark.createDataFrame([row], "partition int, offset long, timestamp timestamp, value binary").write.mode("append").parquet(f"{tmp_path}/topic")
+        stream = read_message_files(spark, f"{tmp_path}/topic")
+        jobs.run_until_done(hourly.start_hourly(stream, folder, f"{tmp_path}/checkpoint", hourly.WITHOUT_REDELIVERIES, trigger=None))
+        hourly.publish_open_hours(spark, folder, hourly.WITHOUT_REDELIVERIES)
+        assert {r.offset for r in hourly.kept_messages(spark, folder).collect()} == kept
 
 
 def _raw(spark, tables):
@@ -82,7 +117,7 @@ def test_late_and_unusable_messages_brute_force(spark, odd_tables):
     got_late = {(r.partition, r.offset, r.days_late) for r in live.late_messages(messages(spark, odd_tables)).collect()}
     got_bad = {(r.partition, r.offset) for r in live.unusable_messages(messages(spark, odd_tables)).collect()}
     assert got_late == late
-    assert got_bad <= unusable
+    assert got_bad == unusable
 
 
 def test_duplicates_count_copies(spark, odd_tables):
@@ -104,9 +139,3 @@ def test_live_vs_history_null_carriers_match(spark):
         [("AA", 3, 10.0, 2, 12.5, 2.5), (None, 1, 5.0, 4, 1.0, -4.0), ("DL", 2, None, None, None, None), ("UA", None, None, 1, 3.0, None)],
         key=key,
     )
-
-
-def test_streaming_dedup_equals_batch_rule(spark, small_tables):
-    root = tempfile.mkdtemp(prefix="contrail-live-")
-    jobs.run_until_done(jobs.start_dedup(_stream(spark, small_tables), f"{root}/kept", f"{root}/ck", trigger=None))
-    assert rows_of(spark.read.parquet(f"{root}/kept")) == rows_of(live.drop_redeliveries(messages(spark, small_tables)))
