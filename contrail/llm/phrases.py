@@ -33,7 +33,8 @@ MIN_COUNT = 100
 TOP = 2_000
 WORDS_PER_BLOCK = 4_000_000
 PHRASES_PER_TRIE = 1_000_000
-WORDS_AT_ONCE = 2_000_000
+WORDS_AT_ONCE = 500_000
+ROWS_PER_BATCH = 1 << 16
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
@@ -214,7 +215,7 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
         at = np.flatnonzero((row[:-1] > 0) & (row[1:] > 0))
         pairs, n = np.unique(row[at].astype(np.int64) << 32 | row[at + 1], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
+        yield from pa.table({"pair": pairs, "n": n}).to_batches(ROWS_PER_BATCH)
 
 
 def _triples(pairs: np.ndarray, every: bool):
