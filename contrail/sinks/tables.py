@@ -27,9 +27,38 @@ def quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+_made_here: set[str] = set()
+
+
 def snapshot_folder(root: str, name: str) -> str:
+    """A new folder for contents of a table, which no other run writes to."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{root.rstrip('/')}/{name}/snapshot-{stamp}-{uuid.uuid4().hex[:8]}"
+    folder = f"{root.rstrip('/')}/{name}/snapshot-{stamp}-{uuid.uuid4().hex[:8]}"
+    _made_here.add(folder)
+    return folder
+
+
+def delete_unused(spark: SparkSession, unused: set[str], used: set[str]) -> set[str]:
+    """Delete the folders that the query sources ``unused`` read, unless ``used`` ones need them; return the sources left.
+
+    Only folders that this process made are deleted.  Those of earlier runs are for whoever looks after the storage.
+    """
+    left = set(unused)
+    for made in sorted(_made_here):
+        inside = {s for s in left if s.startswith(f"parquet.`{made}")}
+        if inside and not any(made in s for s in used):
+            _delete(spark, made)
+            _made_here.remove(made)
+        else:
+            for source in inside:
+                _delete(spark, source.split("`")[1])
+        left -= inside
+    return left
+
+
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def replace_table(df: DataFrame, name: str, root: str) -> str:
