@@ -20,7 +20,7 @@ from contrail.sinks.live_table import create_live_table
 from contrail.sinks.tables import read_snapshot
 from contrail.sources.messages import read_message_files
 from contrail.streaming import decode as live
-from contrail.streaming import hourly, jobs
+from contrail.streaming import hourly, jobs, risk
 
 MESSAGES_FILE = "feed_messages.parquet"
 
@@ -104,6 +104,15 @@ def live_hourly_window_delay(spark: SparkSession, tables: str) -> DataFrame:
     return hourly.window_delays(spark, _replayed_by_hour(spark, tables, hourly.WINDOW_DELAYS))
 
 
+def live_delay_risk(spark: SparkSession, tables: str) -> DataFrame:
+    """The chance of each live flight to arrive late, as the stream scores it with a model learned from history."""
+    root = scratch_path(spark, "live")
+    risk.train_risk(history(spark, tables), f"{root}/risk")
+    stream = read_message_files(spark, tables, MESSAGES_FILE)
+    jobs.run_until_done(risk.start_scoring(stream, f"{root}/risk", f"{root}/scores", f"{root}/checkpoint", trigger=None))
+    return spark.read.schema(risk.SCORE_SCHEMA).parquet(f"{root}/scores")
+
+
 def live_vs_history_carrier(spark: SparkSession, tables: str) -> DataFrame:
     hist = stats.airline_stats(history(spark, tables))
     return live.live_vs_history(hist, live.carrier_live_metrics(live_rows(spark, tables)))

@@ -25,7 +25,7 @@ from contrail.streaming.decode import carrier_live_metrics, decode_messages, del
 DEFAULT_TRIGGER = "5 seconds"
 
 
-def _trigger(writer, trigger: str | None):
+def with_trigger(writer, trigger: str | None):
     if trigger is None:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
@@ -74,7 +74,7 @@ def start_ingest(
     writer = decode_messages(messages).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def read_batches(spark: SparkSession, location: str) -> DataFrame:
@@ -101,7 +101,7 @@ def start_live_metrics(
         replace_table(batch, table, root)
 
     writer = metrics.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def start_delay_alerts(
@@ -122,7 +122,7 @@ def start_delay_alerts(
         alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(location)
 
     writer = windows.writeStream.outputMode("append").foreachBatch(write_alerts).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def start_quarantine(messages: DataFrame, location: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
@@ -135,7 +135,7 @@ def start_quarantine(messages: DataFrame, location: str, checkpoint: str, trigge
         .option("path", location)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def run_until_done(query: StreamingQuery) -> None:
