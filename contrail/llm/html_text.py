@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 from contrail.llm.store import table
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)", re.S)
+# what follows the name of a tag, up to its end; a quote that is never closed is a character like others
+_REST = re.compile(r"""((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""")
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？；：]")
 
@@ -33,7 +35,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 # elements that are never part of the main text
 _ASIDE = frozenset(
-    "nav footer aside form button select dialog menu script style noscript template iframe svg math textarea title head object canvas audio video".split()
+    "nav footer aside form button select dialog menu script style noscript template iframe svg annotation annotation-xml textarea title head object canvas audio video".split()
 )
 _ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search alert alertdialog dialog menu menubar toolbar form".split())
 # first words of class names and ids that mark such parts
@@ -42,11 +44,20 @@ _ASIDE_NAMES = frozenset(
     "header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related replies reply respond "
     "search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+# words that may follow them in an article, where "related-posts" is a list of links but "related-work" a chapter
+_ASIDE_PARTS = frozenset(
+    "area articles banner bar block body box button buttons container content count form group header heading icon icons inner input item items label "
+    "link links list message overlay panel posts row section slot stories text thread title toggle unit wrap wrapper".split()
+)
 # words that may stand before them
 _PLACES = frozenset("site page main top bottom left right global user reader post blog cms js inline sticky".split())
 # elements that run on within a line of text
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+    "button canvas iframe noscript script select style svg template "
+    "circle clippath defs desc ellipse g image line lineargradient marker mask path pattern polygon polyline radialgradient rect stop symbol text textpath title tspan use "
+    "math annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace "
+    "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 # a new element of the key ends an open element of the values
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
@@ -69,30 +80,35 @@ def _is_aside(tag: str, attributes: str, within: bool) -> bool:
                 parts = [p for p in re.split(r"[-_]+", word) if p]
                 while len(parts) > 1 and parts[0] in _PLACES:
                     parts = parts[1:]
-                if parts and parts[0] in _ASIDE_NAMES and not (within and parts[0] == "header"):
+                if parts and parts[0] in _ASIDE_NAMES and not (
+                    within and (parts[0] == "header" or any(p not in _ASIDE_PARTS and p not in _ASIDE_NAMES and not p.isdigit() for p in parts[1:]))
+                ):
                     return True
     return False
 
 
 class _Node:
-    """An open element: its path of tags, the elements above it, and whether it is left out."""
+    """An open element: the number of its path of tags, the elements above it, and whether it is left out."""
 
-    __slots__ = ("aside", "held", "path", "tag", "up")
+    __slots__ = ("aside", "depth", "held", "path", "tag", "up")
 
-    def __init__(self, tag: str, up: _Node | None, aside: bool):
+    def __init__(self, tag: str, up: _Node | None, aside: bool, paths: dict[tuple[int, str], int]):
         self.tag, self.up = tag, up
-        self.path = f"{up.path}/{tag}" if up else tag
+        self.depth = up.depth + 1 if up else 0
+        self.path = paths.setdefault((up.path if up else -1, tag), len(paths))
         self.aside = aside or bool(up and up.aside)
         self.held = tag in _HOLDERS or bool(up and up.held)
 
 
 def _blocks(html: str) -> list[tuple[_Node, str]]:
     """Text blocks in page order with the element that each begins in."""
-    top = _Node("", None, False)
+    paths: dict[tuple[int, str], int] = {}
+    top = _Node("", None, False, paths)
     found: list[tuple[_Node, str]] = []
     parts: list[str] = []
     begun: _Node | None = None
     stack, at = [top], 0
+    loose = False
 
     def close() -> None:
         nonlocal begun
@@ -116,6 +132,16 @@ def _blocks(html: str) -> list[tuple[_Node, str]]:
         tag = (m[2] or "").lower()
         if not tag:
             continue
+        rest = None if loose else _REST.match(html, at)
+        if rest:
+            attributes, at = rest[1], rest.end()
+        else:
+            # from here on all tags end at the next ">", so that no part of a broken page is searched again and again
+            loose, end = True, html.find(">", at)
+            if end < 0:
+                at = m.start()
+                break
+            attributes, at = html[at:end], end + 1
         if tag not in _INLINE:
             close()
         elif tag == "br":
@@ -140,7 +166,7 @@ def _blocks(html: str) -> list[tuple[_Node, str]]:
                     break
         if tag == "body":
             del stack[1:]
-        node = _Node(tag, stack[-1], _is_aside(tag, m[3], stack[-1].held))
+        node = _Node(tag, stack[-1], _is_aside(tag, attributes, stack[-1].held), paths)
         if tag in _RAW:
             end = re.compile(f"</{tag}[\\s/>]", re.I).search(html, at)
             if not node.aside:
@@ -148,7 +174,7 @@ def _blocks(html: str) -> list[tuple[_Node, str]]:
             at = end.start() if end else len(html)
             if not end:
                 break
-        if not m[3].endswith("/") or tag not in ("svg", "math", "path"):
+        if not attributes.endswith("/") or tag not in ("svg", "math", "path", "mspace", "mprescripts"):
             stack.append(node)
     add(html[at:])
     close()
@@ -168,7 +194,7 @@ def main_text(html: str) -> str:
     found = _blocks(html)
     if not found:
         return ""
-    sums: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
+    sums: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0])
     for node, text in found:
         s = sums[node.path]
         s[0] += 1
@@ -178,29 +204,28 @@ def main_text(html: str) -> str:
     score = _smoothed(length / n) * (1 + _smoothed(marks / n))
     content = {p for p, s in zip(sums, score.tolist(), strict=True) if s >= 0.5 * score.std()}
     # the article with most of the content's text or else the innermost element with all of it; short blocks in there stay too
-    weight: dict[int, int] = defaultdict(int)
-    holders: dict[int, _Node] = {}
+    weight: dict[_Node, int] = {}
     total = 0
     for node, text in found:
+        up: _Node | None = node
+        while up is not None and up not in weight:
+            weight[up] = 0
+            up = up.up
         if node.path in content:
             total += len(text)
-            up = node
-            while up:
-                weight[id(up)] += len(text)
-                holders[id(up)] = up
-                up = up.up
-    articles = [k for k, x in holders.items() if x.tag in _HOLDERS and 2 * weight[k] >= total]
-    blocks = [k for k, x in holders.items() if x.tag in _SCOPES and weight[k] == total]
-    inner = min(articles, key=lambda k: (weight[k], -len(holders[k].path))) if articles else min(
-        blocks, key=lambda k: -len(holders[k].path), default=None
-    )
-    return "\n".join(text for node, text in found if inner is None or node.path in content or _below(node, holders[inner]))
-
-
-def _below(node: _Node | None, top: _Node) -> bool:
-    while node is not None and node is not top:
-        node = node.up
-    return node is top
+            weight[node] += len(text)
+    outwards = sorted(weight, key=lambda x: -x.depth)
+    for x in outwards:
+        if x.up is not None:
+            weight[x.up] += weight[x]
+    articles = [x for x in weight if x.tag in _HOLDERS and weight[x] and 2 * weight[x] >= total]
+    blocks = [x for x in weight if x.tag in _SCOPES and weight[x] and weight[x] == total]
+    inner = min(articles, key=lambda x: (weight[x], -x.depth)) if articles else min(blocks, key=lambda x: -x.depth, default=None)
+    within = {inner}
+    for x in reversed(outwards):
+        if x.up in within and x.up is not None:
+            within.add(x)
+    return "\n".join(text for node, text in found if inner is None or node.path in content or node in within)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
