@@ -62,10 +62,15 @@ _LATIN = re.compile("[a-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+").fullmatch
 
 def compress(ids: np.ndarray, last: np.ndarray, frequent: int = FREQUENT) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(rules, lengths, sequence, last)`` for up to 2**20 ids below 2**16; ``last`` marks ends of documents."""
-    sequence, rules, lengths, known = ids.astype(np.int64), [], [], _FIRST_RULE
+    if len(ids) and ids.max() >= _FIRST_RULE:
+        raise ValueError(f"token ids must be below {_FIRST_RULE}, where the symbols of rules begin")
+    sequence, rules, known = ids.astype(np.int64), [], _FIRST_RULE
+    # a round replaces all frequent pairs, so the next can only be among those with one of its symbols
+    new = 0
     size = np.ones(_MOST_SYMBOLS, np.int32)
     while len(sequence) > 1 and known < _MOST_SYMBOLS:
-        at = np.flatnonzero(~last[:-1])
+        recent = sequence >= new
+        at = np.flatnonzero(~last[:-1] & (recent[:-1] | recent[1:]))
         packed = np.sort((sequence[at] << 40) | (sequence[at + 1] << 20) | at)
         pairs = packed >> 20
         begins = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])) if len(pairs) else at
@@ -86,6 +91,7 @@ def compress(ids: np.ndarray, last: np.ndarray, frequent: int = FREQUENT) -> tup
         left, right = chosen >> 20, chosen & (_MOST_SYMBOLS - 1)
         size[known : known + len(often)] = size[left] + size[right]
         rules.append(np.stack([left, right], 1))
+        new = known
         known += len(often)
         keep = np.ones(len(sequence), bool)
         keep[taken + 1] = False
