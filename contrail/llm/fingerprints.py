@@ -29,6 +29,7 @@ from contrail.llm.words import mixed, slices, words
 
 RAREST, COMMONEST = 0.001, 0.2
 SUBSETS = 64
+PORTION = 1 << 20  # words that a task counts before it sends them on
 _SHARES = (3, 5, 7, 9)  # the subsets hold 2**-3 to 2**-9 of the lexicon
 _STEP = 0x9E3779B97F4A7C15
 
@@ -43,39 +44,20 @@ def _distinct(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return w[new], o[new]
 
 
-def _frequent_somewhere(share: float):
-    """Words that at least this share of a partition's documents hold.
-
-    A word that frequent in the whole table is so in at least one partition.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, counts, n = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
-        for batch in batches:
-            texts = batch.column("text")
-            n += len(texts)
-            for a, b in slices(texts, 4 << 20):
-                own, times = np.unique(_distinct(texts.slice(a, b - a))[0], return_counts=True)
-                terms, at = np.unique(np.concatenate([terms, own]), return_inverse=True)
-                counts = np.bincount(at, np.concatenate([counts, times]), len(terms)).astype(np.int64)
-        yield pa.RecordBatch.from_pydict({"term": terms[counts >= share * n].view(np.int64)})
-
-    return run
-
-
-def _counted(terms: np.ndarray):
-    """How many documents of a partition hold each of the sorted ``terms``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(terms) + 1, np.int64)
-        for batch in batches:
-            texts = batch.column("text")
-            for a, b in slices(texts):
-                counts += np.bincount(_positions(terms, _distinct(texts.slice(a, b - a))[0]), minlength=len(terms) + 1)
-        seen = np.flatnonzero(counts[:-1])
-        yield pa.RecordBatch.from_pydict({"at": seen, "n": counts[seen]})
-
-    return run
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents hold each word, in portions of bounded size that may repeat a word."""
+    terms, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    portion = lambda: pa.RecordBatch.from_pydict({"term": terms.view(np.int64), "n": counts})
+    for batch in batches:
+        texts = batch.column("text")
+        for a, b in slices(texts, 4 << 20):
+            own, times = np.unique(_distinct(texts.slice(a, b - a))[0], return_counts=True)
+            terms, at = np.unique(np.concatenate([terms, own]), return_inverse=True)
+            counts = np.bincount(at, np.concatenate([counts, times]), len(terms)).astype(np.int64)
+            if len(terms) >= PORTION:
+                yield portion()
+                terms, counts = terms[:0], counts[:0]
+    yield portion()
 
 
 def _positions(terms: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -92,12 +74,10 @@ def lexicon(docs: DataFrame, text_col: str = "text", rarest: float = RAREST, com
     however many documents there are, so they fit on every machine.
     """
     texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    candidates = texts.mapInArrow(_frequent_somewhere(rarest), "term long").distinct().toPandas()["term"]
-    terms = np.sort(candidates.to_numpy(np.int64).view(np.uint64))
-    n = texts.count()
-    counts = texts.mapInArrow(_counted(terms), "at long, n long").groupBy("at").agg(F.sum("n").alias("n"))
-    band = counts.where((F.col("n") >= ceil(rarest * n)) & (F.col("n") <= max(1, commonest * n))).toPandas()["at"]
-    return terms[np.sort(band.to_numpy(np.int64))]
+    n = docs.count()
+    counts = texts.mapInArrow(_holders, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    band = counts.where((F.col("n") >= ceil(rarest * n)) & (F.col("n") <= max(1, commonest * n))).select("term").toPandas()["term"]
+    return np.sort(band.to_numpy(np.int64).view(np.uint64))
 
 
 def _memberships(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
