@@ -1,10 +1,10 @@
 """Removal of passages that occur earlier in the collection, by windows of three pieces.
 
-A text is cut at the ends of lines and sentences, and within sentences beside
-letters of a fixed set, or else after eight words.  From the first such letter or
-end on, only the words that follow decide where the cuts lie, so equal passages
-are soon cut alike wherever they stand, also in the middle of a line.  Where more
-than 48 bytes follow without a space, characters take the place of words.
+A text is cut at the ends of lines and sentences.  Longer sentences are also cut
+between words: of every twelve neighbouring words, before the one whose hash is
+least.  Only the words nearby decide where a cut lies, so equal passages are cut
+alike wherever they stand, also in the middle of a line, and any 50 words hold
+three whole pieces.  In text without spaces, characters take the place of words.
 
 Every three consecutive lines are a window, however short.  Pieces of lines make
 one where they have 50 characters together; shorter runs take in further pieces.
@@ -23,30 +23,61 @@ from contrail.llm.store import stored, table
 WINDOW = 3
 MIN_CHARS = 50
 LINE_CHARS = -(-MIN_CHARS // WINDOW)
-MOST_WORDS = 8
 # windows that make up more than this share of all are joined apart from the others; there are fewer than 1 / HOT of them
 HOT = 0.001
-
-# Texts are cut as bytes, each byte a character from 0 to 255, so that one rule serves every script.
-# A piece ends after a word whose last byte is in this set, and before one whose first byte is:
-# every seventh byte value (of the letters: d, k, r and y), and the marks that end a sentence
-_CUT = "".join(f"\\x{c:02X}" for c in range(0x25, 0x100, 7)) + ".!?"
-_WORD = r"\s*+(?:\S{1,48}+(?!\S)|\S[\x80-\xBF]*+)"
-_GOES_ON = rf"(?<![{_CUT}])(?=[^\S\n]*+[^\s{_CUT}])"
-_PIECE = rf"(?:{_WORD}{_GOES_ON}){{0,{MOST_WORDS - 1}}}+{_WORD}|\s++"
-
-
-def _cut(text: Column) -> Column:
-    return F.regexp_extract_all(F.decode(text.cast("binary"), "ISO-8859-1"), F.lit(_PIECE), F.lit(0))
-
-
-def _as_text(piece: Column) -> Column:
-    return F.encode(piece, "ISO-8859-1").cast("string")
+# of so many neighbouring words, one begins a piece
+NEAR = 12
+# up to the end of a sentence or else of the line
+_SENTENCE = r"\s*+[^\n.!?]++\S*+|\s*+\S++|\s++"
+# a word, or one character where more than 24 follow without a space
+_WORD = r"\s*+(?:\S{1,24}+(?!\S)|\S)|\s++"
+
+
+def _cuts(words: Column) -> Column:
+    """Positions of the words that begin a piece, but for the first word."""
+    # hash of a word and the next one, above its position; the first word's white space depends on what is before it
+    keys = F.transform(
+        F.slice(words, 2, F.size(words)), lambda w, i: F.shiftleft(F.hash(w, F.get(words, i + 2)).cast("long"), 32) + (i + 1).cast("long")
+    )
+    # the least of each three neighbours, and of four such threes
+    threes = F.transform(
+        F.array(keys), lambda k: F.transform(F.slice(k, 1, F.greatest(F.size(k) - 2, F.lit(0))), lambda x, i: F.least(x, k[i + 1], k[i + 2]))
+    )[0]
+    least = F.transform(
+        F.array(threes),
+        lambda k: F.array_distinct(
+            F.transform(F.slice(k, 1, F.greatest(F.size(k) - (NEAR - 3), F.lit(0))), lambda x, i: F.least(x, *[k[i + n] for n in range(3, NEAR, 3)]))
+        ),
+    )[0]
+    place = lambda key: key.bitwiseAND(F.lit(2**32 - 1)).cast("int")
+    # words repeated over and over have the least hash each time: there, a cut every few words will do
+    new = lambda c, key, i: (
+        (i == 0)
+        | (F.shiftright(key, 32) != F.shiftright(F.get(c, i - 1), 32))
+        | ((place(key) % NEAR == 0) & F.get(words, place(key)).rlike(r"^\s"))
+    )
+    return F.transform(F.array(least), lambda c: F.transform(F.filter(c, lambda key, i: new(c, key, i)), place))[0]
+
+
+def _pieces(sentence: Column) -> Column:
+    """The pieces of a sentence."""
+    return F.transform(
+        F.array(F.regexp_extract_all(sentence, F.lit(_WORD), F.lit(0))),
+        lambda words: F.when(F.size(words) <= NEAR, F.array(sentence)).otherwise(
+            F.transform(
+                F.array(F.concat(F.array(F.lit(0)), _cuts(words), F.array(F.size(words)))),
+                lambda at: F.transform(
+                    F.slice(at, 1, F.size(at) - 1), lambda start, i: F.array_join(F.slice(words, start + 1, F.get(at, i + 1) - start), "")
+                ),
+            )[0]
+        ),
+    )[0]
 
 
 def lines(text: Column) -> Column:
     """The pieces of a text; put together again they are the text."""
-    return F.transform(_cut(text), _as_text)
+    sentences = F.regexp_extract_all(text, F.lit(_SENTENCE), F.lit(0))
+    return F.flatten(F.transform(sentences, lambda s: F.when(F.length(s) <= 2 * NEAR, F.array(s)).otherwise(_pieces(s))))
 
 
 def _windows(found: Column) -> Column:
@@ -88,7 +119,7 @@ def _without(found: Column, spans: Column) -> Column:
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, spans)`` of the documents that repeat earlier passages."""
-    pieces = docs.select(F.col(id_col).alias("id"), _cut(F.col(text_col)).alias("found"))
+    pieces = docs.select(F.col(id_col).alias("id"), lines(F.col(text_col)).alias("found"))
     found = pieces.select("id", F.explode(F.transform(F.array("found"), _windows)[0]).alias("w"))
     windows = stored(found.select("w.run.window", "id", "w.pos", "w.run.size"), "windows")
     often = stored(windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1"), "repeated")
@@ -117,7 +148,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     found = repeated_spans(docs, id_col, text_col).select(F.col("id").alias("_repeats_id"), F.col("spans").alias("_repeats_spans"))
     joined = docs.join(found, docs[id_col] == found["_repeats_id"], "left")
-    rest = _as_text(F.transform(F.array(_cut(docs[text_col])), lambda x: _without(x, F.col("_repeats_spans")))[0])
+    rest = F.transform(F.array(lines(docs[text_col])), lambda x: _without(x, F.col("_repeats_spans")))[0]
     text = F.when(F.col("_repeats_spans").isNull(), docs[text_col]).otherwise(rest)
     return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])
 

@@ -22,7 +22,7 @@ def without_repeats(texts: list[list[str]]) -> list[str]:
     """The same removal, text by text."""
     seen, out = set(), []
     for pieces in texts:
-        sizes = [max(len(p.encode()), 17 if whole_line(pieces, i) else 0) for i, p in enumerate(pieces)]
+        sizes = [max(len(p), 17 if whole_line(pieces, i) else 0) for i, p in enumerate(pieces)]
         covered = set()
         for i in range(len(pieces) - 2):
             end = i + 3
