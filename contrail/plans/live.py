@@ -14,16 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import rankings, stats
 from contrail.operators.stats import AIRLINE_STATS_SQL
-from contrail.plans.inputs import history, merged_archive, messages
+from contrail.plans.inputs import history, merged_archive, messages, table_path
 from contrail.session import scratch_path, unique_name
 from contrail.sinks.live_table import create_live_table
 from contrail.sinks.tables import read_snapshot
-from contrail.sources.messages import read_message_files
+from contrail.sources.messages import read_message_table
 from contrail.streaming import decode as live
 from contrail.streaming import hourly, jobs, risk
 
-MESSAGES_FILE = "feed_messages.parquet"
-
 
 def live_rows(spark: SparkSession, tables: str) -> DataFrame:
     """The real-time rows: every message decoded, broken ones as all-NULL rows."""
@@ -34,7 +32,7 @@ def live_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Replay the topic through the streaming ingest; returns the real-time table."""
     root = scratch_path(spark, "live")
     table = create_live_table(spark, unique_name("realtime_flights"), root)
-    stream = read_message_files(spark, tables, MESSAGES_FILE)
+    stream = read_message_table(spark, table_path(tables, "feed_messages"))
     jobs.run_until_done(jobs.start_ingest(stream, table.batches, f"{root}/checkpoints/{table.name}", trigger=None))
     return spark.table(table.name)
 
@@ -43,7 +41,7 @@ def live_metrics_running(spark: SparkSession, tables: str) -> DataFrame:
     """Running per-carrier live metrics maintained by a streaming aggregate; returns the metrics table."""
     root = scratch_path(spark, "live")
     name = unique_name("live_metrics")
-    stream = read_message_files(spark, tables, MESSAGES_FILE)
+    stream = read_message_table(spark, table_path(tables, "feed_messages"))
     jobs.run_until_done(jobs.start_live_metrics(stream, root, name, f"{root}/checkpoints/{name}", trigger=None))
     return read_snapshot(spark, name)
 
@@ -88,7 +86,7 @@ def live_duplicate_messages(spark: SparkSession, tables: str) -> DataFrame:
 def _replayed_by_hour(spark: SparkSession, tables: str, result: hourly.HourlyResult) -> str:
     """Replay the topic through an hourly job, up to its last hour; returns the job's folder."""
     root = scratch_path(spark, "live")
-    stream = read_message_files(spark, tables, MESSAGES_FILE)
+    stream = read_message_table(spark, table_path(tables, "feed_messages"))
     jobs.run_until_done(hourly.start_hourly(stream, f"{root}/hours", f"{root}/checkpoint", result, trigger=None))
     hourly.publish_open_hours(spark, f"{root}/hours", result)
     return f"{root}/hours"
@@ -108,7 +106,7 @@ def live_delay_risk(spark: SparkSession, tables: str) -> DataFrame:
     """The chance of each live flight to arrive late, as the stream scores it with a model learned from history."""
     root = scratch_path(spark, "live")
     risk.train_risk(history(spark, tables), f"{root}/risk")
-    stream = read_message_files(spark, tables, MESSAGES_FILE)
+    stream = read_message_table(spark, table_path(tables, "feed_messages"))
     jobs.run_until_done(risk.start_scoring(stream, f"{root}/risk", f"{root}/scores", f"{root}/checkpoint", trigger=None))
     return spark.read.schema(risk.SCORE_SCHEMA).parquet(f"{root}/scores")
 

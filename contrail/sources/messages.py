@@ -32,6 +32,14 @@ def read_message_files(
     return reader.parquet(folder)
 
 
+def read_message_table(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the messages of one table, which is a Parquet file or a folder of them."""
+    schema = spark.read.parquet(path).schema
+    folder, _, name = path.rstrip("/").rpartition("/")
+    # a stream takes a single file only by a pattern
+    return spark.readStream.schema(schema).parquet(f"{folder}/{{{name}}}")
+
+
 def read_topic(
     spark: SparkSession,
     bootstrap_servers: str,
