@@ -24,3 +24,8 @@ def tables(spark, tmp_path):
 
 def test_risk_of_every_message(spark, tables):
     assert sorted(r.offset for r in live.live_delay_risk(spark, tables).collect()) == [0, 1, 2, 3, 4, 5]
+
+
+def test_hourly_means_of_every_message(spark, tables):
+    got = [(r.window_start.hour, r.n_messages, r.avg_dep_delay) for r in live.live_hourly_window_delay(spark, tables).collect()]
+    assert sorted(got) == [(0, 1, 0.0), (1, 1, 2.0), (2, 1, 4.0), (3, 1, 6.0), (4, 2, 8.0)]
