@@ -29,3 +29,7 @@ def test_risk_of_every_message(spark, tables):
 def test_hourly_means_of_every_message(spark, tables):
     got = [(r.window_start.hour, r.n_messages, r.avg_dep_delay) for r in live.live_hourly_window_delay(spark, tables).collect()]
     assert sorted(got) == [(0, 1, 0.0), (1, 1, 2.0), (2, 1, 4.0), (3, 1, 6.0), (4, 2, 8.0)]
+
+
+def test_running_metrics_of_every_message(spark, tables):
+    assert [tuple(r) for r in live.live_metrics_running(spark, tables).collect()] == [("AA", 6, 28 / 6)]
