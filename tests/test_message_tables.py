@@ -33,3 +33,7 @@ def test_hourly_means_of_every_message(spark, tables):
 
 def test_running_metrics_of_every_message(spark, tables):
     assert [tuple(r) for r in live.live_metrics_running(spark, tables).collect()] == [("AA", 6, 28 / 6)]
+
+
+def test_redeliveries_are_dropped_across_files(spark, tables):
+    assert sorted(r.offset for r in live.live_stream_dedup(spark, tables).collect()) == [0, 1, 2, 3, 4]
