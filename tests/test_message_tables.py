@@ -37,3 +37,7 @@ def test_running_metrics_of_every_message(spark, tables):
 
 def test_redeliveries_are_dropped_across_files(spark, tables):
     assert sorted(r.offset for r in live.live_stream_dedup(spark, tables).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_every_message_reaches_the_table(spark, tables):
+    assert sorted(r.DEP_DELAY for r in live.live_stream_ingest(spark, tables).collect()) == [0.0, 2.0, 4.0, 6.0, 8.0, 8.0]
