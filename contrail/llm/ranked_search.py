@@ -69,7 +69,7 @@ def index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     Terms are runs of letters, digits and non-ASCII characters, A-Z as a-z, known by 64-bit hashes.
     """
     given = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return stored(given.mapInArrow(_index, SEGMENT), "segments")
+    return stored(given.mapInArrow(_index, SEGMENT), "segments", large_rows=True)
 
 
 class Queries(NamedTuple):
@@ -293,7 +293,7 @@ def ranked(segments: DataFrame, queries: DataFrame, best: int = BEST, item_col:
             held[term] = n
         weights = np.array([floor(1000 * log((2 * (n_docs or 0) + 2) / (2 * n + 1))) for n in held.tolist()], np.int64)
         asked = Queries(terms, numbers, _shared_pairs(numbers, held))
-        own = stored(segments.mapInArrow(_weighted(asked, weights, n_docs or 0, n_terms or 0), WEIGHTED), "weighted_segments")
+        own = stored(segments.mapInArrow(_weighted(asked, weights, n_docs or 0, n_terms or 0), WEIGHTED), "weighted_segments", large_rows=True)
         # what the segments of one file hold gives every task a score to beat
         least, shape = np.ones(len(names), np.int64), "query int, id long, score long"
         files = own.inputFiles()[:1]
