@@ -14,7 +14,6 @@ joining all frequent words or pairs would mostly give phrases that never do.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,13 +25,14 @@ from pyspark.sql.window import Window
 
 from contrail.llm.ragged import text_bytes
 from contrail.llm.store import stored, table
-from contrail.llm.words import slices
+from contrail.llm.words import mixed, slices
 
 LONGEST = 5
 MIN_COUNT = 100
 TOP = 2_000
-WORDS_PER_BLOCK = 4_000_000
-PHRASES_PER_TRIE = 1_000_000
+WORDS_PER_BLOCK = 1_000_000
+PHRASES_PER_TRIE = 600_000
+MARKS = 1 << 24
 WORDS_AT_ONCE = 500_000
 ROWS_PER_BATCH = 1 << 16
 
@@ -168,7 +168,7 @@ def trie(phrases: np.ndarray) -> Trie:
         slot[left[settled] + 1] = places[settled]
         used[places[settled]] = True
         left = left[~settled]
-    out = Trie(np.zeros(len(used), np.int64), np.full(len(used), -1), np.full(len(used), -1))
+    out = Trie(np.zeros(len(used), np.int32), np.full(len(used), -1, np.int32), np.full(len(used), -1, np.int32))
     out.base[slot] = base
     out.owner[slot[1:]] = slot[parent]
     out.phrase[slot[node]] = np.arange(len(phrases))
@@ -218,8 +218,21 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.table({"pair": pairs, "n": n}).to_batches(ROWS_PER_BATCH)
 
 
-def _triples(pairs: np.ndarray, every: bool):
-    """Triples that begin with one of ``pairs``, and, if those are all frequent ones, also end with one."""
+def _mark(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Where pairs of word numbers are marked; a few share their place."""
+    return (mixed((first.astype(np.int64) << 32 | second).view(np.uint64)) & np.uint64(MARKS - 1)).astype(np.int64)
+
+
+def _marked(pairs: DataFrame) -> np.ndarray:
+    """Marks of all ``pairs``, in a table of fixed size."""
+    marks = np.zeros(MARKS, bool)
+    for own in _blocks(pairs, 2):
+        marks[_mark(own[:, 0], own[:, 1])] = True
+    return marks
+
+
+def _triples(pairs: np.ndarray, marks: np.ndarray):
+    """Triples that begin with one of ``pairs`` and end with a marked one."""
     known = trie(pairs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,17 +240,15 @@ def _triples(pairs: np.ndarray, every: bool):
             *_, (at, pair) = matches(known, row, 2)
             row = np.append(row, 0)
             follows = row[at + 2] > 0
-            if every:
-                begins = np.zeros(len(row), bool)
-                begins[at] = True
-                follows &= begins[at + 1]
-            keys, n = np.unique(pair[follows] << 32 | row[at[follows] + 2], return_counts=True)
+            at, pair = at[follows], pair[follows].astype(np.int64)
+            ends = marks[_mark(row[at + 1], row[at + 2])]
+            keys, n = np.unique(pair[ends] << 32 | row[at[ends] + 2], return_counts=True)
             yield _counted(np.column_stack([pairs[keys >> 32], keys & 0xFFFFFFFF]), n)
 
     return run
 
 
-def _longer(phrases: np.ndarray, _every: bool):
+def _longer(phrases: np.ndarray):
     """Occurrences of ``phrases`` in all texts of a task."""
     known = trie(phrases)
 
@@ -252,13 +263,13 @@ def _longer(phrases: np.ndarray, _every: bool):
     return run
 
 
-def _blocks(phrases: DataFrame, width: int) -> Iterator[tuple[np.ndarray, bool]]:
-    """The phrases as arrays of bounded size, and whether there is only one."""
+def _blocks(phrases: DataFrame, width: int) -> Iterator[np.ndarray]:
+    """The phrases as arrays of bounded size."""
     parts = -(-phrases.count() // PHRASES_PER_TRIE)
     for i in range(parts):
         own = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(parts)) == i).select(*(F.coalesce(F.get("phrase", F.lit(k)), F.lit(0)) for k in range(width)))
         columns = own.toArrow().columns
-        yield np.column_stack([c.to_numpy() for c in columns]).reshape(-1, width).astype(np.int64), parts == 1
+        yield np.column_stack([c.to_numpy() for c in columns]).reshape(-1, width).astype(np.int64)
 
 
 def _frequent_pairs(rows: DataFrame, min_count: int) -> DataFrame:
@@ -268,11 +279,16 @@ def _frequent_pairs(rows: DataFrame, min_count: int) -> DataFrame:
     return stored(counts.select(F.array(*numbers).cast("array<int>").alias("phrase"), "n"), "pairs")
 
 
-def _frequent(rows: DataFrame, steps: list[Callable], min_count: int) -> DataFrame:
-    """Phrases that the steps find in ``rows`` often enough, with their counts; written."""
-    nothing = rows.sparkSession.createDataFrame([], "phrase array<int>, n long")
-    counts = reduce(DataFrame.unionByName, (rows.mapInArrow(s, nothing.schema) for s in steps), nothing)
-    return stored(counts.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "phrases")
+def _frequent(rows: DataFrame, steps: Iterator[Callable], min_count: int) -> DataFrame:
+    """Phrases that the steps find in ``rows`` often enough, with their counts; written.
+
+    No two steps find the same phrase.  Each is done before the next is made, so that there is one trie at a time.
+    """
+    found = rows.sparkSession.createDataFrame([], "phrase array<int>, n long")
+    for step in steps:
+        counts = rows.mapInArrow(step, "phrase array<int>, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+        found = found.unionByName(stored(counts.where(F.col("n") >= min_count), "phrases"))
+    return found
 
 
 def _joined(phrases: DataFrame, words: int) -> DataFrame:
@@ -324,11 +340,12 @@ def collocations(
     words, rows = _in_numbers(given, counts.where("word is not null"))
 
     pairs = _frequent_pairs(rows, min_count)
-    triples = _frequent(rows, [_triples(*block) for block in _blocks(pairs, 2)], min_count)
+    marks = _marked(pairs)
+    triples = _frequent(rows, (_triples(block, marks) for block in _blocks(pairs, 2)), min_count)
     found, last = pairs.unionByName(triples), triples
     for size in range(4, LONGEST + 1):
         candidates = stored(_joined(last, size - 1), "candidates")
-        last = _frequent(rows, [_longer(*block) for block in _blocks(candidates, size)], min_count)
+        last = _frequent(rows, (_longer(block) for block in _blocks(candidates, size)), min_count)
         found = found.unionByName(last)
 
     known = found.unionByName(words.select(F.array("number").alias("phrase"), "n"))

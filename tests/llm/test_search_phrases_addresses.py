@@ -117,6 +117,16 @@ def test_phrases(docs, rows, monkeypatch, blocks):
     assert sorted(tuple(r) for r in phrases.collocations(docs, min_count=4, top=40).collect()) == expected
 
 
+def test_one_trie_is_held_at_a_time(docs, monkeypatch):
+    steps, make, store = [], phrases.trie, phrases.stored
+    monkeypatch.setattr(phrases, "PHRASES_PER_TRIE", 10)
+    monkeypatch.setattr(phrases, "trie", lambda given: steps.append(len(given)) or make(given))
+    monkeypatch.setattr(phrases, "stored", lambda rows, label: steps.append(0) or store(rows, label))
+    phrases.collocations(docs, min_count=4)
+    tries = [i for i, n in enumerate(steps) if n]
+    assert len(tries) > 3 and all(steps[i + 1] == 0 for i in tries)
+
+
 def test_phrases_need_frequent_words(docs):
     assert phrases.collocations(docs.limit(0)).count() == 0
     assert phrases.collocations(docs, min_count=10**6).count() == 0
