@@ -56,7 +56,8 @@ def merge_exports(spark: SparkSession, lines: DataFrame, listing: DataFrame, roo
     fresh = best.agg(F.max(F.struct("modified", "source_file", "run")).alias("e")).where("e.run IS NULL").select("file_name", "e.*").checkpoint()
     n, id_ = fresh.count(), new_id()
     if n:
-        rows = lines.join(fresh.select(F.col("source_file").alias("file_path")), "file_path", "left_semi")
+        # there are few files beside their lines, which stay where they are read
+        rows = lines.join(F.broadcast(fresh.select(F.col("source_file").alias("file_path"))), "file_path", "left_semi")
         rows.select(F.col("file_path").alias("source_file"), *history_columns()).write.parquet(f"{folder}/rows/run={id_}")
         fresh.withColumn("run", F.lit(id_)).coalesce(1).write.mode("append").parquet(f"{folder}/exports")
     return n

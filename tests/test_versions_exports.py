@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from contrail.plans import exports, history, versions
 from contrail.schema import FLIGHT_SCHEMA
@@ -102,3 +103,22 @@ def test_a_broken_off_merge_changes_nothing(spark, tmp_path):
     assert delays(spark.table(name)) == [1]
     assert exports.merge_exports(spark, *archive(spark, {"in/re/a.csv": (2, [2])}), str(tmp_path), name) == 1
     assert delays(spark.table(name)) == [2]
+
+
+def test_lines_stay_where_they_are_read(spark, tmp_path, monkeypatch):
+    plans, write, limit = {}, DataFrameWriter.parquet, "spark.sql.autoBroadcastJoinThreshold"
+
+    def noted(writer, path, *args, **kwargs):
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        return write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    before = spark.conf.get(limit)
+    # as with an archive that looks too large to be sent to all tasks
+    spark.conf.set(limit, "-1")
+    try:
+        assert exports.merge_exports(spark, *archive(spark, {"in/a.csv": (1, [1])}), str(tmp_path), "h_exports_large") == 1
+    finally:
+        spark.conf.set(limit, before)
+    loaded = next(plan for path, plan in plans.items() if "/rows/run=" in path and not path.endswith("none"))
+    assert "BroadcastHashJoin" in loaded and "SortMergeJoin" not in loaded
