@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.functions.parsing import canonical_code
+from contrail.operators.models import counted
 from contrail.streaming.decode import decode_messages
 from contrail.streaming.jobs import DEFAULT_TRIGGER, with_trigger
 
@@ -41,8 +42,8 @@ def train_risk(flights: DataFrame, path: str, spread: float = 0.1) -> None:
     ``spread`` is how far carriers, airports and times are expected to differ, in log odds.  Effects that
     rest on few flights are drawn towards none accordingly, and the more flights there are, the less.
     """
-    known = _with_features(flights).withColumn("label", was_late().cast("double")).where("label IS NOT NULL")
-    base = known.agg(F.avg("label").alias("base_risk"), F.count("*").alias("n")).first()
+    known = counted(_with_features(flights).withColumn("label", was_late().cast("double")).where("label IS NOT NULL"), [*_FEATURES, "label"])
+    base = known.agg((F.sum(F.col("label") * F.col("n")) / F.nullif(F.sum("n"), F.lit(0))).alias("base_risk"), F.sum("n").alias("n")).first()
     known.sparkSession.createDataFrame([(base.base_risk or 0.0,)], "base_risk double").coalesce(1).write.parquet(f"{path}/base")
     if base.base_risk in (None, 0.0, 1.0):
         return  # nothing to tell apart: every flight has the base risk
@@ -52,7 +53,7 @@ def train_risk(flights: DataFrame, path: str, spread: float = 0.1) -> None:
         OneHotEncoder(inputCols=indexes, outputCols=flags, dropLast=True),
         VectorAssembler(inputCols=flags, outputCol="risk_features"),
         LogisticRegression(
-            featuresCol="risk_features", labelCol="label", regParam=1 / (base.n * spread**2), standardization=False, maxIter=50,
+            featuresCol="risk_features", labelCol="label", weightCol="n", regParam=1 / (base.n * spread**2), standardization=False, maxIter=50,
             predictionCol="risk_class", probabilityCol="risk_chances", rawPredictionCol="risk_raw",
         ),
     ]
