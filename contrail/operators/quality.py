@@ -81,10 +81,20 @@ def code_variants(flights: DataFrame, carriers: DataFrame, airports: DataFrame)
     )
 
 
+def _brought_together(flights: DataFrame) -> DataFrame:
+    """The flights with equal rows in one task.
+
+    Hardly any row repeats within a task's share of the input, so to look for repeats there would only fill
+    the task's memory with nearly all of its rows, which well-compressed files have by the million.
+    """
+    return flights.select(*FLIGHT_COLUMNS).repartition(*FLIGHT_COLUMNS)
+
+
 def exact_duplicates(flights: DataFrame) -> DataFrame:
     """Flight rows occurring more than once with identical values in all seven columns."""
     return (
-        flights.groupBy(*FLIGHT_COLUMNS)
+        _brought_together(flights)
+        .groupBy(*FLIGHT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

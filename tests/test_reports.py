@@ -1,9 +1,12 @@
 """Batch reports compared with independent DuckDB statements over the same tables."""
 
+import datetime as dt
+
 import pytest
 
 from contrail.operators import quality, rankings, services, sketches, stats, trends
 from contrail.plans import live, reports, runs
+from contrail.schema import FLIGHT_SCHEMA
 from contrail.sources import archive
 from tests.helpers import duck, rows_of
 
@@ -75,3 +78,13 @@ def test_report_matches_statement(spark, request, which, job, sql):
 @pytest.mark.parametrize("job,sql", [(runs.gold_refresh, runs.GOLD_REFRESH_SQL), (runs.history_load_layout, runs.HISTORY_LOAD_LAYOUT_SQL)])
 def test_reload_matches_statement(spark, small_tables, job, sql):
     assert rows_of(job(spark, small_tables)) == duck(small_tables, sql)
+
+
+@pytest.mark.parametrize("report", [quality.exact_duplicates])
+def test_repeated_flights_are_looked_for_only_where_equal_rows_meet(spark, report):
+    day = dt.date(2024, 1, 5)
+    rows = [(day, "AA", "P", "Q", 1.0, None, 0.0)] * 3 + [(day, "AA", "P", "Q", 2.0, None, 0.0), (None,) * 7, (None,) * 7]
+    found = report(spark.createDataFrame(rows, FLIGHT_SCHEMA))
+    assert len(found.collect()) == (2 if "copies" in found.columns else 3)
+    before_shuffle = found._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[-1]
+    assert "Aggregate" not in before_shuffle
