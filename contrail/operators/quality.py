@@ -102,7 +102,7 @@ def exact_duplicates(flights: DataFrame) -> DataFrame:
 
 def dedup(flights: DataFrame) -> DataFrame:
     """History with every fully repeated flight row kept once (NULL equals NULL)."""
-    return flights.select(*FLIGHT_COLUMNS).dropDuplicates()
+    return _brought_together(flights).dropDuplicates()
 
 
 def quarantine(lines: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def test_reload_matches_statement(spark, small_tables, job, sql):
     assert rows_of(job(spark, small_tables)) == duck(small_tables, sql)
 
 
-@pytest.mark.parametrize("report", [quality.exact_duplicates])
+@pytest.mark.parametrize("report", [quality.exact_duplicates, quality.dedup])
 def test_repeated_flights_are_looked_for_only_where_equal_rows_meet(spark, report):
     day = dt.date(2024, 1, 5)
     rows = [(day, "AA", "P", "Q", 1.0, None, 0.0)] * 3 + [(day, "AA", "P", "Q", 2.0, None, 0.0), (None,) * 7, (None,) * 7]
