@@ -1,5 +1,6 @@
 """Loaders and tables: failures, atomic replace, re-runnable backfill, incremental append, gold state."""
 
+import os
 import tempfile
 
 import pytest
@@ -9,7 +10,7 @@ from contrail.operators.stats import airline_stats
 from contrail.plans import gold
 from contrail.plans import history as jobs
 from contrail.plans.inputs import archive_lines, history, read_input
-from contrail.sinks.tables import read_snapshot, replace_table
+from contrail.sinks.tables import read_snapshot, replace_table, write_by
 from contrail.sources.archive import ArchiveError, csv_lines, read_csv_tree
 from contrail.streaming.decode import decode_messages, to_messages
 from tests.helpers import rows_of
@@ -132,3 +133,15 @@ def test_year_folders_below_any_root(spark, tmp_path):
     jobs.main(["reload", str(root), _root(), "--table", "h_any"])
     jobs.main(["backfill", str(root), _root(), "--table", "h_any", "--years", "2019-2021"])
     assert [tuple(r) for r in spark.table("h_any").select("folder_year", "fl_year").orderBy("fl_year").collect()] == [(2019, 2019), (2020, 2020)]
+
+
+def test_rows_of_one_large_task_are_written_in_portions(spark):
+    rows = spark.range(0, 100_000, 1, 1).select(F.lit(2024).alias("year"), F.rand(1).alias("x"))
+    folder, joined = f"{_root()}/rows", "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(joined, "false")  # few rows would make one portion
+    try:
+        write_by(rows, folder, "year")
+    finally:
+        spark.conf.unset(joined)
+    assert len([f for f in os.listdir(f"{folder}/year=2024") if f.endswith(".parquet")]) > 1
+    assert rows_of(spark.read.parquet(folder).select("year", "x")) == rows_of(rows)
