@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,3 +146,16 @@ def test_rows_of_one_large_task_are_written_in_portions(spark):
         spark.conf.unset(joined)
     assert len([f for f in os.listdir(f"{folder}/year=2024") if f.endswith(".parquet")]) > 1
     assert rows_of(spark.read.parquet(folder).select("year", "x")) == rows_of(rows)
+
+
+def test_year_folders_are_written_side_by_side(spark, small_tables, monkeypatch):
+    together, write = threading.Barrier(3, timeout=60), jobs.write_parts
+
+    def waits(*args):
+        together.wait()
+        return write(*args)
+
+    monkeypatch.setattr(jobs, "write_parts", waits)
+    lines, listing = read_input(spark, small_tables, "archive_rows"), read_input(spark, small_tables, "archive_files")
+    report = jobs.year_backfill(spark, lines, listing, _root(), "h_together", [2019, 2020, 2021])
+    assert [(r.folder_year, r.status) for r in report.collect()] == [(2019, "loaded"), (2020, "loaded"), (2021, "loaded")]
