@@ -14,15 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.schema import LIVE_TOPIC
+from contrail.session import scratch_path
+from contrail.sinks.tables import write_by
 from contrail.streaming.decode import to_messages
 
 
 def _by_year(flights: DataFrame) -> Iterator[DataFrame]:
-    """The flights of one year after the other, each sorted by day; then those without a day."""
-    year = F.year("FL_DATE")
-    for r in flights.select(year.alias("y")).distinct().orderBy(F.col("y").asc_nulls_last()).collect():
-        rows = flights.where(year.isNull() if r.y is None else year == r.y)
-        yield rows if r.y is None else rows.orderBy("FL_DATE")
+    """The flights of one year after the other, each sorted by day; then those without a day.
+
+    They are computed once and kept by year, so that each year reads only its own.
+    """
+    spark = flights.sparkSession
+    dated, folder = flights.withColumn("_year", F.year("FL_DATE")), scratch_path(spark, "replayed")
+    write_by(dated, folder, "_year")
+    kept = spark.read.schema(dated.schema).parquet(folder)
+    for r in kept.select("_year").distinct().orderBy(F.col("_year").asc_nulls_last()).collect():
+        rows = kept.where(F.col("_year").eqNullSafe(F.lit(r[0]))).drop("_year")
+        yield rows if r[0] is None else rows.orderBy("FL_DATE")
 
 
 def replay(flights: DataFrame, topic: str = LIVE_TOPIC, servers: str | None = None) -> Iterator[int]:

@@ -63,6 +63,20 @@ def test_replayed_flights_arrive_unchanged(spark, tmp_path):
     assert rows_of(spark.table("r_live")) == rows_of(spark.read.parquet(f"{tmp_path}/flights"))
 
 
+def test_replayed_flights_are_computed_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    days = [(dt.date(year, 1, 1), "AA", "P", "Q", 5.0, 20.0, 0.0) for year in (2021, 2022, 2023)]
+    given = spark.createDataFrame([*days, (None,) * 7], FLIGHT_SCHEMA).mapInArrow(noted, FLIGHT_SCHEMA)
+    assert list(replay.replay(given, f"{tmp_path}/topic")) == [1, 2, 3, 4]
+    assert read.value == 4 and spark.read.parquet(f"{tmp_path}/topic").count() == 4
+
+
 def test_risk_is_learned_and_scored_as_messages_arrive(spark, tmp_path):
     # BB is late in three of four flights, AA in one of four
     past = [(DAY, c, "P", "Q", 0.0, 60.0 if (i % 4 < 1) == (c == "AA") else 0.0, 0.0) for c in ("AA", "BB") for i in range(200)]
