@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from contrail.functions.parsing import canonical_code, decode_payload, folder_year, is_csv_input, parse_flight_date, parse_measure
+from contrail.streaming.decode import decode_messages
 
 
 def _one(spark, values, expr):
@@ -74,3 +75,8 @@ def test_paths_and_codes(spark):
     assert _one(spark, paths, is_csv_input) == [True, True, False, False, False, True]
     assert _one(spark, paths, folder_year) == [2019, 2019, 2022, 2022, 2022, None]
     assert _one(spark, [" or ", "UG", "dy", None], canonical_code) == ["OR", "UG", "DY", None]
+
+
+def test_messages_are_parsed_once(spark):
+    decoded = decode_messages(spark.createDataFrame([(b"{}",)], "value binary"))
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
